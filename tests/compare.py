@@ -11,13 +11,13 @@ import pandas as pd
 TABLES = ["handshake_reports", "report_json", "rollup_history", "driver_allowlist"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(value):
@@ -40,11 +40,9 @@ def _norm(value):
     return value
 
 
-def rows(df: pd.DataFrame, columns) -> list:
-    out = []
-    for rec in df[list(columns)].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+def rows(table, columns) -> list:
+    data = table.select(list(columns)).to_pylist()
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in data), key=repr)
 
 
 def spark_rows(sdf) -> tuple[list, list]:
@@ -53,9 +51,9 @@ def spark_rows(sdf) -> tuple[list, list]:
     return columns, sorted(data, key=repr)
 
 
-def assert_same(sdf, expected: pd.DataFrame):
+def assert_same(sdf, expected):
     columns, got = spark_rows(sdf)
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
+    assert list(expected.column_names) == columns, (list(expected.column_names), columns)
     exp = rows(expected, columns)
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):

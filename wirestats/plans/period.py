@@ -6,3 +6,17 @@ jobs default to that month and can be given any other range.
 
 REPORT_START = "2024-03-01"
 REPORT_END = "2024-04-01"
+
+# A two-day load window inside the report month.
+WINDOW_START = "2024-03-10"
+WINDOW_END = "2024-03-12"
+
+# The first half of the report month as YYYYMMDD text, for backfills.
+BACKFILL_START = "20240301"
+BACKFILL_END = "20240315"
+
+# Windows that overlap the end of the loaded history and the report month.
+OVERWRITE_START = "2024-02-22"
+OVERWRITE_END = "2024-03-03"
+APPEND_START = "2024-02-28"
+APPEND_END = "2024-03-02"

@@ -80,3 +80,5 @@ ENRICHED = T.StructType(list(ROLLUP.fields) + [T.StructField(c, T.StringType())
 HISTORY = T.StructType(list(ROLLUP.fields) + [T.StructField("loaded_at", T.TimestampNTZType())])
 
 PARTITION_COLUMNS = ["year", "month", "day"]
+
+HISTORY_ENRICHED = T.StructType(list(HISTORY.fields) + [T.StructField(c, T.StringType()) for c in ENRICH_COLUMNS])
