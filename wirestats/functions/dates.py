@@ -70,13 +70,13 @@ def week_start(day: Column) -> Column:
 
 def zoned_to_ntz(ts: Column) -> Column:
     """Shift a zoned TIMESTAMP to its UTC wall clock as TIMESTAMP_NTZ."""
-    return F.timestamp_add(F.lit("MICROSECOND"), F.unix_micros(ts),
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def epoch_millis_to_ntz(ms: Column) -> Column:
     """UTC wall clock of epoch milliseconds as TIMESTAMP_NTZ."""
-    return F.timestamp_add(F.lit("MICROSECOND"), ms * F.lit(1000),
+    return F.timestamp_add("MICROSECOND", ms * F.lit(1000),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
