@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,10 @@ KNOWN_PATHS = (
     "entries[].raw.platform",
 )
 
+# Ship this module's functions to Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def json_file_quality(parsed: DataFrame) -> DataFrame:
     """Per landed file: lines, blank lines, invalid lines and re-exported

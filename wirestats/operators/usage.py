@@ -79,9 +79,12 @@ def driver_version_share(rollup: DataFrame) -> DataFrame:
 
 
 def os_share(rollup: DataFrame) -> DataFrame:
+    """Connections and groups per reported (os, osa) with their share of all
+    connections; the total is one scalar aggregate, not a global window."""
     per = rollup.groupBy("os", "osa").agg(_connections(), _groups())
-    total = F.sum("connections").over(Window.partitionBy())
-    return per.withColumn("share", F.when(total != 0, F.col("connections") / total).cast("double"))
+    total = rollup.agg(F.sum("c")).first()[0] or 0
+    share = F.col("connections") / F.lit(float(total)) if total else F.lit(None)
+    return per.withColumn("share", share.cast("double"))
 
 
 def server_version_matrix(rollup: DataFrame) -> DataFrame:
@@ -333,3 +336,30 @@ def group_active_streaks(rollup: DataFrame) -> DataFrame:
             .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
                  F.count(F.lit(1)).cast("int").alias("days"))
             .drop("island"))
+
+
+def connection_anomalies(all_rollup: DataFrame, start, end, threshold: float = 3.0) -> DataFrame:
+    """Driver-days of ``[start, end)`` whose connections lie ``threshold`` or
+    more population standard deviations from the previous seven days' mean.
+
+    Each driver with rows in the range gets a full calendar from seven days
+    before ``start`` (missing days count 0), built with ``sequence`` per
+    driver, so the window runs over one driver's days.
+    """
+    from wirestats.functions.dates import date_lit
+    daily = driver_days(all_rollup)
+    in_range = (F.col("day") >= date_lit(start)) & (F.col("day") < date_lit(end))
+    drivers = daily.where(in_range).select("d").distinct()
+    grid = drivers.select("d", F.explode(F.sequence(F.date_sub(date_lit(start), 7),
+                                                    F.date_sub(date_lit(end), 1))).alias("day"))
+    full = (grid.join(daily, on=["d", "day"], how="left")
+            .withColumn("connections", F.coalesce("connections", F.lit(0)).cast("bigint")))
+    w = Window.partitionBy("d").orderBy("day").rowsBetween(-7, -1)
+    stats = (full.withColumn("mean_7d", F.avg("connections").over(w))
+             .withColumn("std_7d", F.stddev_pop("connections").over(w))
+             .withColumn("n_7d", F.count(F.lit(1)).over(w)))
+    z = (F.col("connections") - F.col("mean_7d")) / F.col("std_7d")
+    return (stats.where(in_range & (F.col("n_7d") == 7) & (F.col("std_7d") > 0))
+            .withColumn("z", z)
+            .where(F.abs("z") >= threshold)
+            .select("d", "day", "connections", "mean_7d", "std_7d", "z"))
