@@ -100,3 +100,10 @@ def window_bounds(k: Column, start, end, length_days: int) -> tuple[Column, Colu
     w_end = F.date_sub(date_lit(end), k * F.lit(length_days))
     w_start = F.greatest(date_lit(start), F.date_sub(w_end, F.lit(length_days)))
     return w_start, w_end
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """The instant (TIMESTAMP) of an NTZ UTC wall-clock time, for event-time
+    operators that need a zoned type; built from its fields read as UTC."""
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
