@@ -12,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirestats.functions.joins import broadcast_if_small
 from wirestats.functions.platform import platform_columns
 
 
 def rules(allowlist: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        allowlist.select(F.col("driver_name").alias("__d"), F.col("rule").alias("__rule")))
+    return allowlist.select(F.col("driver_name").alias("__d"), F.col("rule").alias("__rule"))
 
 
 def enrich(rows: DataFrame, allowlist: DataFrame, d: str = "d", p: str = "p") -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wirestats import schema as S
 from wirestats.functions.dates import in_range, midnight, utc_date
-from wirestats.functions.joins import broadcast_if_small
 
 ENTRY_COLUMNS = ["report_id", "pos", "rt", "received_at", "gid", "sv", "count",
                  "d", "dv", "ostype", "os", "osa", "osv", "p"]
@@ -37,14 +36,20 @@ def filter_time_range(reports: DataFrame, start=None, end=None, column: str = "r
     return reports.where(cond)
 
 
+REPORT_FIELDS = ["report_id", "rt", "received_at", "gid", "mv", "entries"]
+
+
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id.  Copies of a report are identical rows.
+    """One row per report_id.  Copies of a report are identical rows, so a
+    row-level ``distinct`` keeps exactly one copy of each report.
 
-    ``dropDuplicates`` plans a partial aggregate before the exchange, so the
-    copies inside one task collapse locally and even a report delivered a
+    ``distinct`` is a hash aggregate with a partial step before the exchange:
+    copies inside one task collapse locally, so even a report delivered a
     huge number of times reaches the final task at most once per map task.
+    Hashing the rows is cheaper than the sort that a keyed
+    ``dropDuplicates`` needs for nested values.
     """
-    return reports.dropDuplicates(["report_id"])
+    return reports.select(*REPORT_FIELDS).distinct()
 
 
 def flatten_entries(reports: DataFrame) -> DataFrame:
@@ -70,7 +75,9 @@ def flatten_entries(reports: DataFrame) -> DataFrame:
 
 
 def accepted_names(allowlist: DataFrame) -> DataFrame:
-    return broadcast_if_small(allowlist.select(F.col("driver_name").alias("d")))
+    """Accepted names as column ``d``.  The allowlist is small and fixed;
+    readers mark it for broadcast after checking its size (see Tables)."""
+    return allowlist.select(F.col("driver_name").alias("d"))
 
 
 def keep_accepted(entries: DataFrame, allowlist: DataFrame) -> DataFrame:

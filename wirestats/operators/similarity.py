@@ -1,29 +1,29 @@
 """Groups with nearly the same set of (driver, version, platform) combinations.
 
-MinHash signatures and locality-sensitive hashing find candidate pairs
-without comparing every pair: each group gets ``bands * rows`` min-hashes,
-and two groups become candidates when all ``rows`` min-hashes of some band
-agree.  With 40 bands of 5 rows a pair with Jaccard similarity 0.8 is missed
-with probability (1 - 0.8^5)^40, about 1e-7.  Candidates are then verified
-with their exact Jaccard similarity from a join on shared elements, so the
-reported similarity carries no estimation error.
-
-All steps are grouped aggregations and equi-joins; no group's elements are
-collected into one task and no cross join is formed.
+A set-similarity self-join with prefix filtering (the AllPairs method):
+elements are ordered globally from rarest to most common, and each group
+keeps only the first ``|S| - ceil(t*|S|) + 1`` elements of its set in that
+order.  Two sets with Jaccard similarity at least ``t`` always share an
+element of their prefixes, so pairs that share a prefix element are a
+complete candidate set; a size filter (``t*|A| <= |B| <= |A|/t``) prunes it
+further.  Candidates are verified with their exact Jaccard similarity from
+a join on shared elements, so no qualifying pair is missed and the reported
+similarity is exact.
+
+Prefixes hold the rarest elements, so the candidate join does not fan out on
+popular elements; every step is a grouped aggregation or an equi-join, with
+no cross join and no group's elements collected into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS = 40
-ROWS = 5
-
 
 def group_elements(rollup: DataFrame, min_size: int = 5) -> DataFrame:
-    """Distinct (gid, element) with element = (d, dv, p), NULL a value;
-    only groups with at least ``min_size`` elements."""
+    """Distinct (gid, e, size) with e a 64-bit key of (d, dv, p), NULL a
+    value; only groups with at least ``min_size`` elements."""
     key = F.to_json(F.struct(F.col("d"), F.col("dv"), F.col("p")))
     elems = (rollup.where(F.col("gid").isNotNull())
              .select("gid", F.xxhash64(key).alias("e")).distinct())
@@ -31,28 +31,31 @@ def group_elements(rollup: DataFrame, min_size: int = 5) -> DataFrame:
     return elems.join(sizes, on="gid", how="inner")
 
 
-def band_keys(elems: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(gid, band, key): the band's min-hashes folded into one key."""
-    k = bands * rows
-    hashes = elems.select("gid", F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.xxhash64(i, F.col("e")))).alias("i", "h"))
-    mins = hashes.groupBy("gid", "i").agg(F.min("h").alias("m"))
-    return (mins.groupBy("gid", (F.col("i") / rows).cast("int").alias("band"))
-            .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "m")))).alias("key")))
+def prefixes(elems: DataFrame, threshold: float) -> DataFrame:
+    """(gid, e, size) for the prefix elements of each group."""
+    freq = elems.groupBy("e").agg(F.count(F.lit(1)).alias("freq"))
+    ranked = elems.join(freq, on="e").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("gid").orderBy("freq", "e")))
+    keep = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-9)) + 1
+    return ranked.where(F.col("rank") <= keep).select("gid", "e", "size")
 
 
 def similar_groups(rollup: DataFrame, threshold: float = 0.8, min_size: int = 5) -> DataFrame:
     elems = group_elements(rollup, min_size)
-    keys = band_keys(elems)
-    a, b = keys.alias("a"), keys.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                         & (F.col("a.gid") < F.col("b.gid")))
-                  .select(F.col("a.gid").alias("gid_a"), F.col("b.gid").alias("gid_b")).distinct())
-    ea = elems.select(F.col("gid").alias("gid_a"), "e", F.col("size").alias("size_a"))
-    eb = elems.select(F.col("gid").alias("gid_b"), "e", F.col("size").alias("size_b"))
+    pre = prefixes(elems, threshold)
+    a = pre.select(F.col("gid").alias("gid_a"), "e", F.col("size").alias("size_a"))
+    b = pre.select(F.col("gid").alias("gid_b"), "e", F.col("size").alias("size_b"))
+    t = F.lit(threshold)
+    candidates = (a.join(b, on="e")
+                  .where((F.col("gid_a") < F.col("gid_b"))
+                         & (F.col("size_b") >= F.col("size_a") * t - 1e-9)
+                         & (F.col("size_a") >= F.col("size_b") * t - 1e-9))
+                  .select("gid_a", "gid_b", "size_a", "size_b").distinct())
+    ea = elems.select(F.col("gid").alias("gid_a"), "e")
+    eb = elems.select(F.col("gid").alias("gid_b"), "e")
     shared = (candidates.join(ea, on="gid_a").join(eb, on=["gid_b", "e"])
               .groupBy("gid_a", "gid_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("inter")))
     jaccard = F.col("inter") / (F.col("size_a") + F.col("size_b") - F.col("inter"))
     return (shared.withColumn("similarity", jaccard.cast("double"))
-            .where(F.col("similarity") >= threshold)
+            .where(F.col("similarity") >= threshold - 1e-12)
             .select("gid_a", "gid_b", "similarity"))

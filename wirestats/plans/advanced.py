@@ -41,7 +41,8 @@ def approx_distinct_platforms(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group pairs whose (driver, version, platform) sets have Jaccard >= 0.8."""
+    """Group pairs whose (driver, version, platform) sets have Jaccard >= 0.8,
+    found exactly with a prefix-filtered set-similarity join."""
     return SIM.similar_groups(Inputs(spark, tables_dir).rollup())
 
 

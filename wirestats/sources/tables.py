@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
+from wirestats.functions.joins import broadcast_if_small
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -53,6 +54,7 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._allowlist = None
 
     def path(self, name: str) -> str:
         return table_path(self.dir, name)
@@ -67,7 +69,10 @@ class Tables:
 
     @property
     def allowlist(self) -> DataFrame:
-        return read_allowlist(self.spark, self.path("driver_allowlist"))
+        """The allowlist, marked for broadcast once its size is checked."""
+        if self._allowlist is None:
+            self._allowlist = broadcast_if_small(read_allowlist(self.spark, self.path("driver_allowlist")))
+        return self._allowlist
 
     @property
     def history(self) -> DataFrame:
