@@ -24,14 +24,14 @@ SELECT line_id,
   coalesce(json_extract_string(j, '$.gid."$oid"'),
            CASE WHEN json_type(j, '$.gid') = 'VARCHAR' THEN json_extract_string(j, '$.gid') END) AS gid,
   json_extract_string(j, '$.mv') AS mv,
-  list_transform(xs, lambda x: CASE WHEN json_type(x) <> 'NULL' THEN struct_pack(
+  list_transform(xs, lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN struct_pack(
     count := CASE WHEN json_type(x, '$.count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(x, '$.count') AS BIGINT)
                   ELSE TRY_CAST(json_extract_string(x, '$.count."$numberLong"') AS BIGINT) END,
-    raw := CASE WHEN coalesce(json_type(x, '$.raw'), 'NULL') <> 'NULL' THEN struct_pack(
-      driver := CASE WHEN coalesce(json_type(x, '$.raw.driver'), 'NULL') <> 'NULL' THEN struct_pack(
+    raw := CASE WHEN json_type(x, '$.raw') = 'OBJECT' THEN struct_pack(
+      driver := CASE WHEN json_type(x, '$.raw.driver') = 'OBJECT' THEN struct_pack(
         name := json_extract_string(x, '$.raw.driver.name'),
         version := json_extract_string(x, '$.raw.driver.version')) END,
-      os := CASE WHEN coalesce(json_type(x, '$.raw.os'), 'NULL') <> 'NULL' THEN struct_pack(
+      os := CASE WHEN json_type(x, '$.raw.os') = 'OBJECT' THEN struct_pack(
         type := json_extract_string(x, '$.raw.os.type'),
         name := json_extract_string(x, '$.raw.os.name'),
         architecture := json_extract_string(x, '$.raw.os.architecture'),

@@ -11,7 +11,9 @@ extended-JSON wrappers are unwrapped by native expressions:
 * ``gid`` is ``{"$oid": hex}`` or a plain string;
 * ``count`` is a JSON integer or ``{"$numberLong": n}``; a quoted string or
   any other value is NULL;
-* ``entries`` is an array, or a lone object taken as a one-element array.
+* ``entries`` is an array, or a lone object taken as a one-element array;
+  an element that is not an object, and a nested field of the wrong shape,
+  are NULL.
 
 Unknown fields (such as ``application``) are dropped.  Blank, invalid or
 non-object lines are quarantined with their file, line number and body.
@@ -33,12 +35,6 @@ def _get(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def _present(v: Column, path: str) -> Column:
-    """The value at ``path`` exists and is not JSON null."""
-    sub = F.try_variant_get(v, path, "variant")
-    return sub.isNotNull() & ~F.is_variant_null(sub)
-
-
 def _report_time(v: Column) -> Column:
     millis = _get(v, '$.rt["$date"]["$numberLong"]', "bigint")
     text = F.when(F.schema_of_variant(F.try_variant_get(v, '$.rt["$date"]', "variant")) == "STRING",
@@ -52,32 +48,26 @@ def _group_id(v: Column) -> Column:
     return F.coalesce(_get(v, '$.gid["$oid"]'), plain)
 
 
-def _count(x: Column) -> Column:
-    value = F.try_variant_get(x, "$.count", "variant")
-    integer = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-    return F.coalesce(integer, _get(x, '$.count["$numberLong"]', "bigint"))
+# The entry shape read straight from the variant: a native cast does the
+# nested work (absent or mistyped fields become NULL, unknown fields are
+# ignored); only ``count`` stays a variant so its JSON type can be checked.
+_RAW_TYPE = ("struct<driver: struct<name: string, version: string>, "
+             "os: struct<type: string, name: string, architecture: string, version: string>, platform: string>")
+_ENTRY_TYPE = f"struct<count: variant, raw: {_RAW_TYPE}>"
 
 
-def _entry(x: Column) -> Column:
-    driver = F.when(_present(x, "$.raw.driver"), F.struct(
-        _get(x, "$.raw.driver.name").alias("name"),
-        _get(x, "$.raw.driver.version").alias("version")))
-    os = F.when(_present(x, "$.raw.os"), F.struct(
-        _get(x, "$.raw.os.type").alias("type"),
-        _get(x, "$.raw.os.name").alias("name"),
-        _get(x, "$.raw.os.architecture").alias("architecture"),
-        _get(x, "$.raw.os.version").alias("version")))
-    raw = F.when(_present(x, "$.raw"), F.struct(
-        driver.alias("driver"), os.alias("os"), _get(x, "$.raw.platform").alias("platform")))
-    return F.when(~F.is_variant_null(x), F.struct(_count(x).alias("count"), raw.alias("raw")))
+def _count(value: Column) -> Column:
+    """A JSON integer or ``{"$numberLong": n}``; anything else is NULL."""
+    integer = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.coalesce(integer, F.try_variant_get(value, '$["$numberLong"]', "bigint"))
 
 
 def _entries(v: Column) -> Column:
-    as_array = F.try_variant_get(v, "$.entries", "array<variant>")
-    lone = F.try_variant_get(v, "$.entries", "map<string,variant>")
-    items = F.when(as_array.isNotNull(), as_array).when(
-        lone.isNotNull(), F.array(F.try_variant_get(v, "$.entries", "variant")))
-    return F.transform(items, _entry).cast(S.ENTRIES)
+    as_array = F.try_variant_get(v, "$.entries", f"array<{_ENTRY_TYPE}>")
+    lone = F.try_variant_get(v, "$.entries", _ENTRY_TYPE)
+    items = F.when(as_array.isNotNull(), as_array).when(lone.isNotNull(), F.array(lone))
+    entry = lambda x: F.when(x.isNotNull(), F.struct(_count(x["count"]).alias("count"), x["raw"].alias("raw")))
+    return F.transform(items, entry).cast(S.ENTRIES)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
