@@ -131,7 +131,7 @@ def test_reenrich_and_dedupe_history_match_sql(spark, sf_mid):
 def test_dedupe_history_twice_changes_nothing(spark, sf_small):
     t = Tables(spark, sf_small)
     table = LoadedTable(spark, fresh_dir(spark, "test-dedupe"), S.HISTORY)
-    table.replace_all(t.history)
+    table.create(t.history)
     L.dedupe_loaded_table(table)
     once = _multiset(table.read())
     L.dedupe_loaded_table(table)

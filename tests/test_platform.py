@@ -101,7 +101,8 @@ def test_unknown_rule_family_has_no_parser(spark):
     assert enrich(df, allow).first()["parse_status"] == "no_parser"
 
 
-def test_platform_columns_are_native(spark, allowlist):
+def test_platform_columns_are_native(spark, allowlist, capsys):
     df = spark.createDataFrame([("PyMongo", "CPython 3.7.3.final.0")], "d string, p string")
-    plan = enrich(df, allowlist)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+    enrich(df, allowlist).explain()
+    plan = capsys.readouterr().out
+    assert "EvalPython" not in plan and "ArrowEval" not in plan

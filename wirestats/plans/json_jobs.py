@@ -19,11 +19,12 @@ def write_parsed(parsed: DataFrame, target: str) -> tuple[str, str]:
 
     Rows are split by the ``accepted`` partition column, so each line is
     parsed once; returns the folders of the reports and of the quarantine.
+    ``target`` must not exist yet.
     """
     out = parsed.select("line_id", "file_name", "line_no", "body", "problem", *S.PARSED_REPORT_COLUMNS[1:],
                         "accepted")
     out = out.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
-    out.write.mode("overwrite").partitionBy("accepted").parquet(target)
+    out.write.mode("errorifexists").partitionBy("accepted").parquet(target)
     return f"{target}/accepted=true", f"{target}/accepted=false"
 
 
@@ -54,7 +55,7 @@ def rollup_from_json(spark: SparkSession, tables_dir: str, start=REPORT_START, e
     reports = J.as_report_table(J.first_exports(read_reports_folder(spark, reports_dir)))
     rollup = R.rollup_entries(R.keep_accepted(R.flatten_entries(R.filter_time_range(reports, start, end)),
                                               t.allowlist))
-    rollup.write.mode("overwrite").partitionBy(*S.PARTITION_COLUMNS).parquet(f"{folder}/rollup")
+    rollup.write.mode("errorifexists").partitionBy(*S.PARTITION_COLUMNS).parquet(f"{folder}/rollup")
     return spark.read.schema(S.ROLLUP).parquet(f"{folder}/rollup").select(*S.ROLLUP_COLUMNS)
 
 

@@ -30,7 +30,7 @@ def _target(spark: SparkSession, target: str | None, name: str, schema=S.ENRICHE
 
 def _history_copy(spark: SparkSession, t: Tables, name: str) -> LoadedTable:
     table = LoadedTable(spark, fresh_dir(spark, name), S.HISTORY)
-    table.replace_all(t.history)
+    table.create(t.history)
     return table
 
 
@@ -118,7 +118,7 @@ def reenrich_history(spark: SparkSession, tables_dir: str, target: str | None =
     """Rewrite the loaded history with parsed platform fields added."""
     t = Tables(spark, tables_dir)
     table = _target(spark, target, "reenrich_history", S.HISTORY_ENRICHED)
-    table.replace_all(enrich(t.history, t.allowlist))
+    table.create(enrich(t.history, t.allowlist))
     return table.read_or_empty()
 
 

@@ -4,7 +4,8 @@ Writes are whole-day operations.  ``replace_days`` uses dynamic partition
 overwrite, so only the days present in the new rows are replaced and all
 other days keep their files; replacing the same days again gives the same
 table, and an empty write changes nothing.  ``append`` adds rows without
-replacing anything.
+replacing anything, and ``create`` writes a new table and refuses to touch
+an existing path.
 
 Before writing, rows are rebalanced on the partition columns so that each
 day is written by a few tasks of the advisory size instead of by every task
@@ -51,8 +52,9 @@ class LoadedTable:
         (self._writer(rows).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table; fails if something already exists at the path."""
+        self._writer(rows).mode("errorifexists").parquet(self.path)
 
     def high_water_mark(self):
         """Newest ``ts`` in the table (None for a missing or empty table)."""
