@@ -75,8 +75,8 @@ def flatten_entries(reports: DataFrame) -> DataFrame:
 
 
 def accepted_names(allowlist: DataFrame) -> DataFrame:
-    """Accepted names as column ``d``.  The allowlist is small and fixed;
-    readers mark it for broadcast after checking its size (see Tables)."""
+    """Accepted names as column ``d``.  The allowlist is small and fixed, so
+    the semi join is planned as a broadcast join by its size (see Tables)."""
     return allowlist.select(F.col("driver_name").alias("d"))
 
 

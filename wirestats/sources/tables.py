@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
-from wirestats.functions.joins import broadcast_if_small
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -69,9 +68,12 @@ class Tables:
 
     @property
     def allowlist(self) -> DataFrame:
-        """The allowlist, marked for broadcast once its size is checked."""
+        """The allowlist.  It is joined without a hint: Spark sizes the scan
+        from its files and broadcasts it while that size is under
+        ``spark.sql.autoBroadcastJoinThreshold``, falling back to a shuffle
+        join above it, so no extra job is spent counting it."""
         if self._allowlist is None:
-            self._allowlist = broadcast_if_small(read_allowlist(self.spark, self.path("driver_allowlist")))
+            self._allowlist = read_allowlist(self.spark, self.path("driver_allowlist"))
         return self._allowlist
 
     @property
