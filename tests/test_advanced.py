@@ -182,3 +182,23 @@ def test_sample_platform_strings_draws_valid_rows(spark, sf_mid):
             assert len(by_driver.get(r.d, set())) == min(5, len(r.ps))
         else:
             assert r.d not in by_driver
+
+
+def _vkey(v):
+    import re
+    return [int(x) for x in re.findall(r"\d{1,9}", v)]
+
+
+def test_driver_version_lag_matches_brute_force(spark, sf_mid):
+    entries = Inputs(spark, sf_mid).entries().where("dv is not null and gid is not null") \
+        .select("gid", "d", "dv", "rt").toPandas()
+    expected = {}
+    for d, grp in entries.groupby("d"):
+        keys = sorted({tuple(_vkey(v)) for v in grp["dv"]}, reverse=True)
+        newest = max(grp["dv"].unique(), key=lambda v: (_vkey(v), v))
+        for gid, g in grp.groupby("gid"):
+            cur = max(zip(g["rt"], g["dv"]), key=lambda x: (x[0], x[1]))[1]
+            expected[(gid, d)] = (cur, newest, keys.index(tuple(_vkey(cur))))
+    got = {(r.gid, r.d): (r.current_dv, r.newest_dv, r.versions_behind)
+           for r in usage.driver_version_lag(spark, sf_mid).collect()}
+    assert got == expected

@@ -363,3 +363,32 @@ def connection_anomalies(all_rollup: DataFrame, start, end, threshold: float = 3
             .withColumn("z", z)
             .where(F.abs("z") >= threshold)
             .select("d", "day", "connections", "mean_7d", "std_7d", "z"))
+
+
+def version_key(dv: Column) -> Column:
+    """Numeric components of a version string (``"3.12.0-rc1"`` ->
+    [3, 12, 0, 1]) for ordering; arrays compare element by element."""
+    return F.transform(F.regexp_extract_all(dv, F.lit(r"(\d{1,9})"), 1), lambda x: x.cast("int"))
+
+
+def driver_version_lag(entries: DataFrame) -> DataFrame:
+    """Per group and driver: the version reported last, the newest version
+    any group reports for that driver, and how many distinct newer versions
+    exist (0 when current).
+
+    Versions are ranked per driver over distinct (driver, version) pairs, a
+    table bounded by the number of released versions; each group's current
+    version is its version with the latest report time (ties by version).
+    """
+    known = entries.where(F.col("dv").isNotNull() & F.col("gid").isNotNull())
+    versions = (known.select("d", "dv").distinct()
+                .withColumn("key", version_key(F.col("dv"))))
+    by_driver = Window.partitionBy("d")
+    ranked = (versions
+              .withColumn("rank", F.dense_rank().over(by_driver.orderBy(F.col("key").desc())))
+              .withColumn("newest_dv", F.max_by("dv", F.struct("key", "dv")).over(by_driver)))
+    current = (known.groupBy("gid", "d")
+               .agg(F.max_by("dv", F.struct("rt", "dv")).alias("dv")))
+    return (current.join(ranked, on=["d", "dv"], how="inner")
+            .select("gid", "d", F.col("dv").alias("current_dv"), "newest_dv",
+                    (F.col("rank") - 1).cast("int").alias("versions_behind")))

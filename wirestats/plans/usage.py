@@ -161,3 +161,9 @@ def group_active_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.group_active_streaks(Inputs(spark, tables_dir).rollup(all_dates=True))
 
 
+
+
+def driver_version_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many versions behind the newest seen version each group's driver
+    runs, over the report month, to target upgrade outreach."""
+    return U.driver_version_lag(Inputs(spark, tables_dir).entries())

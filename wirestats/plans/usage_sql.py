@@ -268,3 +268,20 @@ isl AS (SELECT gid, date, date - CAST(row_number() OVER (PARTITION BY gid ORDER
 SELECT gid, min(date) AS streak_start, max(date) AS streak_end, CAST(count(*) AS INTEGER) AS days
 FROM isl GROUP BY gid, island
 """
+
+VERSIONS_BEHIND_NEWEST = FLAT_ENTRIES_CTE + f""",
+e AS (SELECT * FROM counted WHERE {MONTH} AND dv IS NOT NULL AND gid IS NOT NULL),
+v AS (
+  SELECT DISTINCT d, dv,
+         list_transform(regexp_extract_all(dv, '(\\d{{1,9}})', 1), lambda x: CAST(x AS INTEGER)) AS key
+  FROM e
+),
+r AS (
+  SELECT d, dv, dense_rank() OVER (PARTITION BY d ORDER BY key DESC) AS rank,
+         arg_max(dv, struct_pack(k := key, v := dv)) OVER (PARTITION BY d) AS newest_dv
+  FROM v
+),
+cur AS (SELECT gid, d, arg_max(dv, struct_pack(t := rt, v := dv)) AS dv FROM e GROUP BY gid, d)
+SELECT cur.gid, cur.d, cur.dv AS current_dv, r.newest_dv, CAST(r.rank - 1 AS INTEGER) AS versions_behind
+FROM cur JOIN r ON cur.d = r.d AND cur.dv = r.dv
+"""
