@@ -202,3 +202,16 @@ def test_driver_version_lag_matches_brute_force(spark, sf_mid):
     got = {(r.gid, r.d): (r.current_dv, r.newest_dv, r.versions_behind)
            for r in usage.driver_version_lag(spark, sf_mid).collect()}
     assert got == expected
+
+
+def test_two_phase_top_k_equals_single_window(spark):
+    from pyspark.sql import Window
+    from wirestats.operators.usage import top_k_per_group
+    # Made-up rows: one group holds most rows and many tied values.
+    rows = [("hot", f"p{i:05d}", i % 37) for i in range(5000)] + [("cold", f"q{i}", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "d string, p string, connections bigint")
+    order = [F.col("connections").desc(), F.col("p").asc()]
+    got = top_k_per_group(df, ["d"], order, 20, F.col("p")).collect()
+    full = (df.withColumn("rank", F.row_number().over(Window.partitionBy("d").orderBy(*order)))
+            .where("rank <= 20").collect())
+    assert sorted(map(tuple, got)) == sorted(map(tuple, full))

@@ -45,13 +45,34 @@ def platform_string_catalog(entries: DataFrame, enriched_pairs: DataFrame) -> Da
     return stats.join(enriched_pairs.select("d", "p", "parse_status"), on=["d", "p"], how="left")
 
 
+# Buckets of the first top-k pass: a group's rows are ranked in this many
+# independent tasks before the final rank, so no task ranks all of them.
+TOP_K_BUCKETS = 64
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    spread: Column, rank_name: str = "rank") -> DataFrame:
+    """Rows ranked 1..k within each group under a total ``order``, exactly.
+
+    The first pass keeps the top k of each (group, bucket of ``spread``);
+    every row of the group's top k is in its bucket's top k, and every row
+    ranked above it survives, so the final rank over at most
+    ``k * TOP_K_BUCKETS`` rows per group equals the rank over all rows.
+    """
+    bucket = F.pmod(F.xxhash64(spread), F.lit(TOP_K_BUCKETS))
+    first = (df.withColumn("__b", bucket)
+             .withColumn("__r", F.row_number().over(Window.partitionBy(*group, "__b").orderBy(*order)))
+             .where(F.col("__r") <= k).drop("__b", "__r"))
+    return (first.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+            .where(F.col(rank_name) <= k))
+
+
 def parse_error_samples(catalog: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` failing platform strings of each driver by connections."""
-    w = Window.partitionBy("d").orderBy(F.col("connections").desc(), F.col("p").asc())
-    return (catalog.where(F.col("parse_status") == "error")
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= top)
-            .select("d", "rank", "p", "connections", "groups"))
+    """The ``top`` failing platform strings of each driver by connections
+    (ties by platform text in binary order)."""
+    failing = catalog.where(F.col("parse_status") == "error")
+    ranked = top_k_per_group(failing, ["d"], [F.col("connections").desc(), F.col("p").asc()], top, F.col("p"))
+    return ranked.select("d", "rank", "p", "connections", "groups")
 
 
 def sample_platform_strings(entries: DataFrame, allowlist: DataFrame, per_driver: int = 5,
@@ -62,8 +83,8 @@ def sample_platform_strings(entries: DataFrame, allowlist: DataFrame, per_driver
     no_rule = allowlist.where(F.col("rule").isNull()).select(F.col("driver_name").alias("d"))
     pairs = (entries.where(F.col("p").isNotNull()).select("d", "p").distinct()
              .join(broadcast_if_small(no_rule), on="d", how="left_semi"))
-    w = Window.partitionBy("d").orderBy(F.xxhash64(F.lit(seed), "p"), "p")
-    return pairs.withColumn("n", F.row_number().over(w)).where(F.col("n") <= per_driver).select("d", "p")
+    order = [F.xxhash64(F.lit(seed), F.col("p")), F.col("p")]
+    return top_k_per_group(pairs, ["d"], order, per_driver, F.col("p"), "n").select("d", "p")
 
 
 def driver_daily_totals(entries: DataFrame) -> DataFrame:
