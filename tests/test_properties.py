@@ -48,3 +48,13 @@ def test_splitting_a_range_at_any_midnight_changes_nothing(spark, sf_small, spli
     parts = R.daily_rollup(t.reports, t.allowlist, start, middle).unionByName(
         R.daily_rollup(t.reports, t.allowlist, middle, end))
     assert _multiset(parts) == _multiset(once)
+
+
+def test_id_first_dedupe_equals_row_dedupe(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    rows = R.daily_rollup(t.reports, t.allowlist)
+    by_ids = R.daily_rollup(t.reports, t.allowlist, dedupe=R.distinct_reports_by_ids)
+    assert _multiset(by_ids) == _multiset(rows)
+    fallback = R.daily_rollup(t.reports, t.allowlist,
+                              dedupe=lambda df: R.distinct_reports_by_ids(df, max_repeated=0))
+    assert _multiset(fallback) == _multiset(rows)

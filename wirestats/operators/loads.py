@@ -26,25 +26,28 @@ from wirestats.sources.loaded_table import LoadedTable, observed
 log = logging.getLogger(__name__)
 
 
-def enriched_rows(reports: DataFrame, allowlist: DataFrame, start, end) -> DataFrame:
+def enriched_rows(reports: DataFrame, allowlist: DataFrame, start, end,
+                  dedupe=R.distinct_reports) -> DataFrame:
     """The rows a load writes for ``[start, end)``: rollup plus enrichment."""
-    rollup = R.daily_rollup(reports, allowlist, start, end)
+    rollup = R.daily_rollup(reports, allowlist, start, end, dedupe=dedupe)
     return enrich(rollup, allowlist).select(*S.ENRICHED_COLUMNS)
 
 
 def load_window(reports: DataFrame, allowlist: DataFrame, start, end, table: LoadedTable,
-                replace: bool = True) -> dict:
+                replace: bool = True, dedupe=R.distinct_reports) -> dict:
     """Roll up, enrich and write one window.
 
     With ``replace`` (the default) the window's days are replaced, so a
     reload leaves the table unchanged; otherwise rows are appended and a
     second load doubles them.  A window without reports writes nothing.
-    Returns the counters observed during the write.
+    Returns the counters observed during the write.  For long backfills
+    where few reports repeat, ``dedupe=rollup.distinct_reports_by_ids``
+    shuffles far less data.
     """
     start, end = as_date(start), as_date(end)
     if start >= end:
         return {"rows": 0, "connections": 0, "errors": 0, "no_platform": 0}
-    rows, obs = observed(enriched_rows(reports, allowlist, start, end))
+    rows, obs = observed(enriched_rows(reports, allowlist, start, end, dedupe))
     if replace:
         table.replace_days(rows)
     else:
@@ -55,7 +58,7 @@ def load_window(reports: DataFrame, allowlist: DataFrame, start, end, table: Loa
 
 
 def backfill_range(reports: DataFrame, allowlist: DataFrame, start_s: str, end_s: str,
-                   table: LoadedTable) -> tuple[dt.date, dt.date]:
+                   table: LoadedTable, dedupe=R.distinct_reports) -> tuple[dt.date, dt.date]:
     """Load the days ``start_s`` (inclusive) to ``end_s`` (exclusive), given
     as ``YYYYMMDD`` text, replacing those days in the table.
 
@@ -66,7 +69,7 @@ def backfill_range(reports: DataFrame, allowlist: DataFrame, start_s: str, end_s
     """
     start, end = parse_ymd(start_s), parse_ymd(end_s)
     if start < end:
-        load_window(reports, allowlist, start, end, table, replace=True)
+        load_window(reports, allowlist, start, end, table, replace=True, dedupe=dedupe)
     return start, end
 
 

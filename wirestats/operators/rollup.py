@@ -52,6 +52,28 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_FIELDS).distinct()
 
 
+def distinct_reports_by_ids(reports: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
+    """One row per report_id, shuffling whole reports only for repeated ids.
+
+    Repeated ids are found by aggregating the id column alone (a small
+    shuffle); when at most ``max_repeated`` ids repeat, that set is broadcast
+    and splits the reports: reports delivered once pass through without any
+    shuffle, and only the copies go through ``distinct``.  Beyond the bound
+    this is ``distinct_reports``.  For large ranges where few reports repeat,
+    this moves a small fraction of the bytes the row-level distinct moves,
+    at the cost of one extra scan of the id column and a size check.
+    """
+    rows = reports.select(*REPORT_FIELDS)
+    repeated = (rows.groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("report_id"))
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return rows.distinct()
+    ids = F.broadcast(repeated)
+    once = rows.join(ids, on="report_id", how="left_anti")
+    copies = rows.join(ids, on="report_id", how="left_semi").distinct()
+    return once.unionByName(copies)
+
+
 def flatten_entries(reports: DataFrame) -> DataFrame:
     """One flat row per non-NULL element of ``entries``, with its position.
 
@@ -90,11 +112,13 @@ def drop_accepted(entries: DataFrame, allowlist: DataFrame) -> DataFrame:
     return entries.where(F.col("d").isNotNull()).join(accepted_names(allowlist), on="d", how="left_anti")
 
 
-def counted_entries(reports: DataFrame, allowlist: DataFrame, start=None, end=None) -> DataFrame:
+def counted_entries(reports: DataFrame, allowlist: DataFrame, start=None, end=None,
+                    dedupe=distinct_reports) -> DataFrame:
     """Entries the rollup counts: rt in range (non-NULL), each report once,
-    non-NULL elements of accepted drivers."""
+    non-NULL elements of accepted drivers.  ``dedupe`` picks how repeated
+    reports are removed (``distinct_reports`` or ``distinct_reports_by_ids``)."""
     in_window = filter_time_range(reports, start, end)
-    return keep_accepted(flatten_entries(distinct_reports(in_window)), allowlist)
+    return keep_accepted(flatten_entries(dedupe(in_window)), allowlist)
 
 
 def with_date_parts(entries: DataFrame) -> DataFrame:
@@ -127,12 +151,12 @@ def rollup_entries(entries: DataFrame, keep_os_version: bool = False) -> DataFra
 
 
 def daily_rollup(reports: DataFrame, allowlist: DataFrame, start=None, end=None,
-                 keep_os_version: bool = False) -> DataFrame:
+                 keep_os_version: bool = False, dedupe=distinct_reports) -> DataFrame:
     """Daily connection totals per handshake key over ``[start, end)``.
 
     Without bounds every report with a non-NULL ``rt`` is rolled up.
     """
-    return rollup_entries(counted_entries(reports, allowlist, start, end), keep_os_version)
+    return rollup_entries(counted_entries(reports, allowlist, start, end, dedupe), keep_os_version)
 
 
 def entry_date(entries: DataFrame) -> DataFrame:
