@@ -3,7 +3,6 @@ import itertools
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck

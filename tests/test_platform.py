@@ -4,7 +4,6 @@
 import pytest
 from pyspark.sql import types as T
 
-from wirestats.functions.platform import platform_columns
 from wirestats.operators.enrich import enrich
 
 ALLOWLIST = [
