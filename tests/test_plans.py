@@ -29,7 +29,8 @@ def test_enriched_rollup_is_map_side(spark, sf_small, capsys):
 
 def test_entry_flattening_reads_only_needed_columns(spark, sf_small, capsys):
     plan = _plan(rollups.daily_rollup(spark, sf_small), capsys)
-    assert "ReadSchema: struct<report_id:string,rt:timestamp_ntz,received_at:timestamp_ntz,gid:string,mv:string" in plan
+    # received_at is not needed by the rollup and is not read.
+    assert "ReadSchema: struct<report_id:string,rt:timestamp_ntz,gid:string,mv:string,entries:" in plan
 
 
 def test_high_water_mark_reads_only_ts(spark, sf_small, capsys):

@@ -49,7 +49,11 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     Hashing the rows is cheaper than the sort that a keyed
     ``dropDuplicates`` needs for nested values.
     """
-    return reports.select(*REPORT_FIELDS).distinct()
+    return reports.select(*_fields(reports)).distinct()
+
+
+def _fields(reports: DataFrame) -> list[str]:
+    return [c for c in REPORT_FIELDS if c in reports.columns]
 
 
 def distinct_reports_by_ids(reports: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
@@ -63,7 +67,7 @@ def distinct_reports_by_ids(reports: DataFrame, max_repeated: int = 1_000_000) -
     this moves a small fraction of the bytes the row-level distinct moves,
     at the cost of one extra scan of the id column and a size check.
     """
-    rows = reports.select(*REPORT_FIELDS)
+    rows = reports.select(*_fields(reports))
     repeated = (rows.groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("report_id"))
     if repeated.limit(max_repeated + 1).count() > max_repeated:
@@ -78,13 +82,15 @@ def flatten_entries(reports: DataFrame) -> DataFrame:
     """One flat row per non-NULL element of ``entries``, with its position.
 
     NULL or empty arrays give no rows.  A NULL struct gives NULL fields.
+    ``received_at`` is carried when the input has it.
     """
+    arrival = ["received_at"] if "received_at" in reports.columns else []
     exploded = reports.select(
-        "report_id", "rt", "received_at", "gid", F.col("mv").alias("sv"),
+        "report_id", "rt", *arrival, "gid", F.col("mv").alias("sv"),
         F.posexplode("entries").alias("pos", "e"),
     ).where(F.col("e").isNotNull())
     return exploded.select(
-        "report_id", F.col("pos").cast("int").alias("pos"), "rt", "received_at", "gid", "sv",
+        "report_id", F.col("pos").cast("int").alias("pos"), "rt", *arrival, "gid", "sv",
         F.col("e.count").alias("count"),
         F.col("e.raw.driver.name").alias("d"),
         F.col("e.raw.driver.version").alias("dv"),
@@ -117,7 +123,7 @@ def counted_entries(reports: DataFrame, allowlist: DataFrame, start=None, end=No
     """Entries the rollup counts: rt in range (non-NULL), each report once,
     non-NULL elements of accepted drivers.  ``dedupe`` picks how repeated
     reports are removed (``distinct_reports`` or ``distinct_reports_by_ids``)."""
-    in_window = filter_time_range(reports, start, end)
+    in_window = filter_time_range(reports, start, end).drop("received_at")
     return keep_accepted(flatten_entries(dedupe(in_window)), allowlist)
 
 
