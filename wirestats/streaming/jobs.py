@@ -102,6 +102,16 @@ def read_rollup(spark: SparkSession, output: str) -> DataFrame:
             .select(*S.ROLLUP_COLUMNS))
 
 
+def compact_rollup(spark: SparkSession, output: str, target: str) -> DataFrame:
+    """Write the merged rollup of a partials folder as a new, date-partitioned
+    table (``target`` must not exist) and return it read back.  Readers can
+    switch to the compacted table and the stream can start a new partials
+    folder, so merges on read stay small."""
+    (read_rollup(spark, output).hint("rebalance", *S.PARTITION_COLUMNS)
+     .write.mode("errorifexists").partitionBy(*S.PARTITION_COLUMNS).parquet(target))
+    return spark.read.schema(S.ROLLUP).parquet(target).select(*S.ROLLUP_COLUMNS)
+
+
 def unknown_driver_partials(reports: DataFrame, allowlist: DataFrame, output: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Running entries and connections per rejected driver name."""
