@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from wirestats.session import cut_lineage
 
+# Vectors have one component per accepted driver; the driver names (and the
+# k centres of this many numbers) are the only data the Spark driver holds.
+MAX_DIMENSIONS = 10_000
+
 
 def driver_mix_vectors(rollup: DataFrame, drivers: list[str]) -> DataFrame:
     """(gid, v) for groups with total connections above 0, where v[i] is the

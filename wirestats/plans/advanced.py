@@ -49,7 +49,10 @@ def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_groups_by_driver_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight k-means segments of groups by their share of connections per driver."""
     i = Inputs(spark, tables_dir)
-    drivers = sorted(r[0] for r in i.allowlist.select("driver_name").limit(10_000).collect())
+    names = i.allowlist.select("driver_name")
+    if names.limit(SG.MAX_DIMENSIONS + 1).count() > SG.MAX_DIMENSIONS:
+        raise ValueError(f"more than {SG.MAX_DIMENSIONS} accepted drivers; too many vector dimensions")
+    drivers = sorted(r[0] for r in names.collect())
     return SG.kmeans_fixed_point(SG.driver_mix_vectors(i.rollup(), drivers), len(drivers))
 
 
