@@ -27,7 +27,7 @@ class Inputs(Tables):
 
     def all_entries(self) -> DataFrame:
         """Every non-NULL entry of every report (each report once), any driver."""
-        return R.flatten_entries(R.distinct_reports(self.reports))
+        return R.flatten_entries(R.distinct_reports(self.reports.drop("received_at")))
 
     def rollup(self, all_dates: bool = False) -> DataFrame:
         return R.rollup_entries(self.entries(all_dates))

@@ -38,8 +38,12 @@ class LoadedTable:
         return df
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
+        # Within each day, rows are ordered by driver and group so Parquet
+        # min/max statistics let later filters on them skip row groups; the
+        # writer sorts by the partition columns anyway.
         return (rows.select(*self.schema.fieldNames())
-                .hint("rebalance", *S.PARTITION_COLUMNS))
+                .hint("rebalance", *S.PARTITION_COLUMNS)
+                .sortWithinPartitions(*S.PARTITION_COLUMNS, "d", "gid"))
 
     def _writer(self, rows: DataFrame):
         return self._prepared(rows).write.partitionBy(*S.PARTITION_COLUMNS)
