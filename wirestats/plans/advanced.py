@@ -25,18 +25,22 @@ def server_version_changes(spark: SparkSession, tables_dir: str, start=REPORT_ST
 
 
 def approx_active_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct active groups per day of the month."""
     return A.approx_active_groups(Inputs(spark, tables_dir).rollup())
 
 
 def approx_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups holding at least 1% of the month's connections, with their totals."""
     return A.heavy_hitter_groups(Inputs(spark, tables_dir).rollup())
 
 
 def approx_connection_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of daily connections per group, per driver."""
     return A.approx_quantiles(U.group_day_values(Inputs(spark, tables_dir).rollup()))
 
 
 def approx_distinct_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct platform strings per driver over all dates."""
     return A.approx_distinct_platforms(Inputs(spark, tables_dir).entries(all_dates=True))
 
 

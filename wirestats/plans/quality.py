@@ -19,18 +19,25 @@ def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of rt (and NULL rt): reports, extra copies, missing entries and counts,
+    unknown drivers, missing platforms."""
     i = Inputs(spark, tables_dir)
     return Q.report_quality_daily(i.reports, i.allowlist)
 
 
 def gid_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed group ids with report counts, and whether lower-casing maps them to a
+    known group."""
     return Q.gid_format_check(Inputs(spark, tables_dir).reports)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report day, reports by arrival lag bucket, to choose how long loads should wait."""
     return Q.late_arrival_profile(Inputs(spark, tables_dir).reports)
 
 
 def unknown_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected driver names with entries, connections, groups and a case- and space-
+    insensitive allowlist match."""
     i = Inputs(spark, tables_dir)
     return Q.unknown_drivers(i.all_entries(), i.allowlist)

@@ -145,30 +145,37 @@ def enrich_python(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of node-rule drivers."""
     return _rule_pairs(spark, tables_dir, "node")
 
 
 def enrich_go(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of go-rule drivers."""
     return _rule_pairs(spark, tables_dir, "go")
 
 
 def enrich_java(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of java-rule drivers."""
     return _rule_pairs(spark, tables_dir, "java")
 
 
 def enrich_scala(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of scala-rule drivers."""
     return _rule_pairs(spark, tables_dir, "scala")
 
 
 def enrich_ruby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of ruby-rule drivers."""
     return _rule_pairs(spark, tables_dir, "ruby")
 
 
 def enrich_perl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of perl-rule drivers."""
     return _rule_pairs(spark, tables_dir, "perl")
 
 
 def enrich_csharp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of the distinct platform strings of csharp-rule drivers."""
     return _rule_pairs(spark, tables_dir, "csharp")
 
 
