@@ -12,22 +12,26 @@ def server_version_changes(reports: DataFrame) -> DataFrame:
     """Each report whose server version differs from the group's previous
     report (ordered by rt, then report_id).
 
-    The ordering window runs per (group, day), so one very active group is
-    spread over as many tasks as it has days.  The first report of a day is
-    compared with the last version of the group's previous active day, taken
-    from a per-day aggregate (one row per group and day).
+    The ordering window runs per (group, UTC day, hour), so one very active
+    group is spread over as many tasks as it has active hours.  The first
+    report of an hour is compared with the last version of the group's
+    previous active hour, taken from a per-hour aggregate (one row per group
+    and hour, a table bounded by time, not by reports).
     """
     r = (reports.where(F.col("rt").isNotNull() & F.col("gid").isNotNull() & F.col("mv").isNotNull())
          .select("report_id", "rt", "gid", "mv").distinct()
-         .withColumn("day", utc_date(F.col("rt"))))
+         .withColumn("day", utc_date(F.col("rt")))
+         .withColumn("hour", F.hour(F.col("rt"))))
     order = F.struct("rt", "report_id")
-    last_of_day = (r.groupBy("gid", "day").agg(F.max_by("mv", order).alias("last_mv"))
-                   .withColumn("carried_mv", F.lag("last_mv").over(Window.partitionBy("gid").orderBy("day")))
-                   .select("gid", "day", "carried_mv"))
-    w = Window.partitionBy("gid", "day").orderBy("rt", "report_id")
-    within = r.withColumn("prev_in_day", F.lag("mv").over(w))
-    prev = F.coalesce(F.col("prev_in_day"), F.col("carried_mv"))
-    return (within.join(last_of_day, on=["gid", "day"], how="left")
+    bucket = ["gid", "day", "hour"]
+    last_of_hour = (r.groupBy(*bucket).agg(F.max_by("mv", order).alias("last_mv"))
+                    .withColumn("carried_mv",
+                                F.lag("last_mv").over(Window.partitionBy("gid").orderBy("day", "hour")))
+                    .select(*bucket, "carried_mv"))
+    w = Window.partitionBy(*bucket).orderBy("rt", "report_id")
+    within = r.withColumn("prev_in_hour", F.lag("mv").over(w))
+    prev = F.coalesce(F.col("prev_in_hour"), F.col("carried_mv"))
+    return (within.join(last_of_hour, on=bucket, how="left")
             .withColumn("from_sv", prev)
             .where(F.col("from_sv").isNotNull() & (F.col("from_sv") != F.col("mv")))
             .select("gid", "report_id", "from_sv", F.col("mv").alias("to_sv"), F.col("rt").alias("changed_at")))
