@@ -2,22 +2,28 @@
 
 Jobs that write intermediate tables or run streams need a folder every
 executor can reach.  The cluster names it in ``spark.checkpoint.dir``; when
-that is unset (a local run) a folder under the warehouse directory is used
+that is unset in a local run a folder under the warehouse directory is used
 and registered as the checkpoint directory, so ``DataFrame.checkpoint()``
 works the same way in both cases.
 """
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "wirestats-work"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster-wide checkpoint folder, registering one if unset."""
+    """Return the cluster-wide checkpoint folder, registering one if unset.
+
+    Only a local run may go without ``spark.checkpoint.dir``: elsewhere each
+    machine would write to a disk of its own.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         current = spark.sparkContext.getCheckpointDir()
@@ -27,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     base = f"{warehouse.rstrip('/')}/{_WORK_SUBDIR}"
     spark.sparkContext.setCheckpointDir(base)
@@ -48,4 +56,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-__all__ = ["shared_dir", "fresh_dir", "cut_lineage"]
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of its own and read it back.
+
+    For results that several later steps use: they read files that outlive any
+    executor.  The folder goes when the process ends.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder that is removed when the process ends."""
+    path = fresh_dir(spark, name)
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    try:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+    except (Py4JError, OSError):  # Spark has ended before this process
+        pass
+
+
+__all__ = ["shared_dir", "fresh_dir", "scratch_dir", "cut_lineage", "stored"]
