@@ -61,13 +61,12 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     shared = stored(entries.repartition("signature")
                     .sortWithinPartitions("signature", F.col("n_shingles") - F.col("n_frequent"), "doc_id")
                     .mapInArrow(_shared_entries, _SHARED), "shared-entries")
-    ids = broadcast_if_small(shared.select("doc_id").distinct(), MAX_IDS)
-    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
-
-    near_centre = shared.where("doc_id != centre").select(
-        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-    links = stored(_verified(near_centre, sets), "near-links")
-    more = _verified(_between_groups(shared, components(links)).join(near_centre, ["a", "b"], "left_anti"), sets)
+    near_centre = stored(shared.where((F.col("doc_id") != F.col("centre")) & (
+        5 * F.least("n_shingles", "centre_shingles") >= 4 * F.greatest("n_shingles", "centre_shingles"))).select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), "near-centre")
+    links = stored(_verified(near_centre, texts), "near-links")
+    between = _between_groups(shared, components(links)).join(near_centre, ["a", "b"], "left_anti")
+    more = _verified(stored(between, "between-groups"), texts)
     groups = components(links.unionByName(more)).withColumnRenamed("node", "leader")
     joined = leaders.join(groups, "leader", "left").select(
         *same_set, F.coalesce("component", "leader").alias("component_id"))
@@ -76,27 +75,38 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
 
 
 _INDEX = "doc_id long, n_shingles long, n_frequent long, set_hash long, set_check long, signatures array<long>"
-_SHARED = "signature long, doc_id long, n_shingles long, n_frequent long, centre long"
+_SHARED = "signature long, doc_id long, n_shingles long, n_frequent long, centre long, centre_shingles long"
 
 
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that share an index entry, may be similar and are in different groups."""
-    placed = (shared.drop("centre").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (shared.drop("centre", "centre_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
     placed = placed.join(mixed, "signature", "left_semi")
+    size, often = F.col("n_shingles"), F.col("n_frequent")
+    # Rare shingles that the index holds, and the others of the set.
+    indexed = F.least(size - often, size - F.floor((4 * size + 4) / 5) + 1)
+    placed = placed.select("signature", "doc_id", "component", size, often, (size - indexed).alias("rest"))
     a, b = placed.alias("a"), placed.alias("b")
-    most = F.least("a.n_shingles", "b.n_shingles")
-    # Odd signatures are of frequent shingles; who shares a rare one as well meets at an even signature.
-    most = F.when(F.col("a.signature") % 2 == 0, most).otherwise(F.least("a.n_frequent", "b.n_frequent"))
-    similar = 9 * most >= 4 * (F.col("a.n_shingles") + F.col("b.n_shingles"))
-    return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")) & similar)
-            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    met = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component"))
+                 & (9 * F.least("a.n_shingles", "b.n_shingles") >= 4 * total))
+    # Of all they share, similar sets share enough rare shingles here, or without any enough frequent ones.
+    pairs = met.groupBy(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).agg(
+        F.sum(F.when(F.col("a.signature") % 2 == 0, 1).otherwise(0)).alias("rare"), F.max(total).alias("total"),
+        F.max(F.greatest("a.rest", "b.rest")).alias("rest"), F.max(F.least("a.n_frequent", "b.n_frequent")).alias("frequent"))
+    most = F.when(F.col("rare") > 0, F.col("rare") + F.col("rest")).otherwise(F.col("frequent"))
+    return pairs.where(9 * most >= 4 * F.col("total")).select("a", "b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(texts.join(broadcast_if_small(ids, MAX_IDS), "doc_id", "left_semi")
+                  .mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -237,17 +247,17 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             rows = np.concatenate([row, rows], axis=1)
         new = np.append(True, rows[0, 1:] != rows[0, :-1])
         begins = np.flatnonzero(new)
-        centres = rows[1, begins]
+        centres = rows[1:3, begins]
         if centre is not None:
-            centres[0] = centre
+            centres[:, 0] = centre
         size = np.diff(begins, append=len(new))
         run = np.cumsum(new) - 1
         show = (size > 1)[run]
         if held is not None and not waits:
             show[0] = False
-        held = (rows[:, -1:], centres[-1], bool(new[-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*rows[:, show], centres[run][show])],
-                                         names=["signature", "doc_id", "n_shingles", "n_frequent", "centre"])
+        held = (rows[:, -1:], centres[:, -1], bool(new[-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*rows[:, show], *centres[:, run][:, show])],
+                                         names=["signature", "doc_id", "n_shingles", "n_frequent", "centre", "centre_shingles"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
