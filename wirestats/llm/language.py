@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirestats.llm.texts import slices, text_bytes
+from wirestats.llm.texts import in_slices, slices, text_bytes
 
 #: Bytes of labelled text learned per language, and the texts they may come from.
 SAMPLE_BYTES = 32_768
@@ -65,7 +65,7 @@ def identify(texts: DataFrame, languages: list[Language]) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(languages)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, max_bytes=SLICE_BYTES):
             text = batch.column(1)
             lettered = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score, bits = _classify(*text_bytes(pc.utf8_lower(text)), shared.value)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirestats.session import stored
-from wirestats.llm.texts import WHITE_SPACE
+from wirestats.llm.texts import WHITE_SPACE, in_slices
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -64,7 +64,7 @@ def keep_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     place = documents.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, place):
             texts = [text if keep is None else _kept(text.encode(), keep)[0].decode()
                      for text, keep in zip(batch.column(place).to_pylist(), batch.column(-1).to_pylist())]
             columns = batch.columns[:-1]
@@ -79,7 +79,7 @@ def line_digests(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     before dropping, those dropped, and a SHA-256 of the others joined by line feeds."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text, keep in zip(pc.cast(batch.column(1), pa.large_binary()), batch.column(2).to_pylist()):
                 text = text.as_py() or b""
@@ -104,7 +104,7 @@ def _with_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         hashes, ids, places = [], [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             for place, line in enumerate(text.as_py().encode().split(b"\n")):

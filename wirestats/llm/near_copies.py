@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wirestats.functions.joins import broadcast_if_small
 from wirestats.llm.components import components
-from wirestats.llm.texts import SPACED, mix, ngram_hashes, slices, text_bytes
+from wirestats.llm.texts import SPACED, in_slices, mix, ngram_hashes, slices, text_bytes
 from wirestats.session import stored
 
 SHINGLE_WORDS = 5
@@ -92,7 +92,8 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     a, b = placed.alias("a"), placed.alias("b")
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
     met = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component"))
-                 & (9 * F.least("a.n_shingles", "b.n_shingles") >= 4 * total))
+                 & (9 * F.when(F.col("a.signature") % 2 == 0, F.least("a.n_shingles", "b.n_shingles"))
+                    .otherwise(F.least("a.n_frequent", "b.n_frequent")) >= 4 * total))
     # Of all they share, similar sets share enough rare shingles here, or without any enough frequent ones.
     pairs = met.groupBy(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).agg(
         F.sum(F.when(F.col("a.signature") % 2 == 0, 1).otherwise(0)).alias("rare"), F.max(total).alias("total"),
@@ -149,7 +150,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     bits = max(4, math.ceil(math.log2(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, max_bytes=4 * SLICE_BYTES):
             keys = np.sort(np.concatenate([np.empty(0, np.uint64), *(grams for _, grams, _ in _shingles(batch))]) >> np.uint64(32 - bits))
             # A number that repeats more often than it must is sent as often as it must.
             keys = np.concatenate([keys[:FREQUENT], keys[FREQUENT:][keys[FREQUENT:] != keys[:-FREQUENT]]])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirestats.llm.tagger import WINDOW, Tagger, classes
+from wirestats.llm.texts import in_slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: The tagger learns from this many texts that hold a digit or an @.
@@ -97,7 +98,7 @@ def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [text if text and _HINT.search(text) else "" for text in batch.column(1).to_pylist()]
             base = [rule_spans(text) for text in texts]
             added = tagged_spans(texts, shared.value) if shared.value else [[] for _ in texts]

@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
+from wirestats.llm.texts import in_slices
+
 MARK = "▁"
 #: Distinct words whose pieces each Python worker remembers.
 REMEMBERED_WORDS = 300_000
@@ -42,9 +44,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in in_slices(batches):
             found = [shared.value.encode_with_spans(text or "") for text in batch.column(1).to_pylist()]
             starts = pa.array(np.concatenate([[0], np.cumsum([len(ids) for ids, _, _ in found])]), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -74,7 +74,7 @@ def round_trip_digests(documents: DataFrame, model: PieceModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column(1).to_pylist():
                 ids = shared.value.encode(text or "", begin_and_end=True)
@@ -136,7 +136,7 @@ class PieceModel:
         if (ids == self.unknown).any():
             length = np.array([len(piece.encode()) for piece in self.merger.encode(normalised, out_type=str)])
         ends = np.cumsum(length)
-        return ids.astype(np.int32), source[ends - length], source[ends]
+        return tuple(part.astype(np.int32) for part in (ids, source[ends - length], source[ends]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; begin and end ids are empty."""

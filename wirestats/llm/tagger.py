@@ -51,21 +51,18 @@ class Tagger:
         for tag in range(2, self.tags, 2):
             self.barred[[tag - 1, tag], tag] = 0
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, rounds: int = 6, batch: int = 64, rate: float = 0.01) -> None:
-        """Maximise the likelihood of ``tags`` by Adam over shuffled batches."""
+    def fit(self, windows: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.01) -> None:
+        """Maximise the likelihood of ``tags`` by Adam over random batches."""
         random = np.random.default_rng(11)
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        step = 0
-        for _ in range(rounds):
-            order = random.permutation(len(windows))
-            for first in range(0, len(order), batch):
-                chosen, step = order[first:first + batch], step + 1
-                for name, slope in self._slopes(windows[chosen].T, tags[chosen].T).items():
-                    mean[name] += 0.1 * (slope - mean[name])
-                    square[name] += 0.001 * (slope ** 2 - square[name])
-                    self.weights[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (
-                        np.sqrt(square[name] / (1 - 0.999 ** step)) + 1e-8)
+        for step in range(1, steps + 1):
+            chosen = random.integers(0, len(windows), batch)
+            for name, slope in self._slopes(windows[chosen].T, tags[chosen].T).items():
+                mean[name] += 0.1 * (slope - mean[name])
+                square[name] += 0.001 * (slope ** 2 - square[name])
+                self.weights[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (
+                    np.sqrt(square[name] / (1 - 0.999 ** step)) + 1e-8)
 
     def decode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest tags of each window, and the probability of each tag where it stands."""

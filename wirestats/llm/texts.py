@@ -43,6 +43,14 @@ def slices(starts: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``max_bytes`` of text, which bounds what a task holds besides."""
+    for batch in batches:
+        _, starts = text_bytes(batch.column(column))
+        for first, last in slices(starts, max_bytes):
+            yield batch.slice(first, last - first)
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes make up words, and the number that stands for each byte: 0 outside words."""
