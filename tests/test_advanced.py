@@ -141,7 +141,7 @@ def test_forecast_recovers_trend_and_weekly_pattern(spark):
         rows.append(("drv", day, float(y)))
     series = spark.createDataFrame(rows, "d string, day date, connections double")
     train = series.where(F.col("day") < F.lit(start + dt.timedelta(days=70)))
-    got = {r["day"]: r["forecast"] for r in FC.forecast_daily(train).collect()}
+    got = {r["day"]: r["forecast"] for r in FC.forecast_daily(series, start + dt.timedelta(days=70)).collect()}
     assert len(got) == 14
     for day, y, in [(r[1], r[2]) for r in rows[70:]]:
         assert abs(got[day] - y) < 1e-6
@@ -150,6 +150,7 @@ def test_forecast_recovers_trend_and_weekly_pattern(spark):
 def test_forecast_job_covers_every_driver(spark, sf_small):
     got = advanced.forecast_daily_connections(spark, sf_small).toPandas()
     assert (got.groupby("d").size() == 14).all()
+    assert got["day"].min() == dt.date(2024, 4, 1) and got["day"].nunique() == 14
     assert (got["lower"] <= got["forecast"]).all() and (got["forecast"] <= got["upper"]).all()
 
 
@@ -185,7 +186,16 @@ def test_sample_platform_strings_draws_valid_rows(spark, sf_mid):
 
 def _vkey(v):
     import re
-    return [int(x) for x in re.findall(r"\d{1,9}", v)]
+    words = {"a", "alpha", "b", "beta", "dev", "pre", "preview", "rc", "snapshot"}
+    parts = [x for x in re.findall("[0-9]+|[a-z]+", v.lower()) if x[0].isdigit() or x in words]
+    return [(2, int(x)) if x[0].isdigit() else (0, x) for x in parts] + [(1, 0)]
+
+
+def test_versions_sort_by_number_and_after_their_candidates(spark):
+    from wirestats.operators.usage import version_key
+    ordered = ["1.9", "1.10", "1.10.0-beta2", "1.10.0-rc1", "v1.10.0", "1.10.0.1", "1.123456789011", "1.123456789012", "2.0b1", "2.0"]
+    rows = spark.createDataFrame([(v,) for v in reversed(ordered)], "dv string")
+    assert [r.dv for r in rows.orderBy(version_key(F.col("dv"))).collect()] == ordered
 
 
 def test_driver_version_lag_matches_brute_force(spark, sf_mid):
@@ -214,3 +224,16 @@ def test_two_phase_top_k_equals_single_window(spark):
     full = (df.withColumn("rank", F.row_number().over(Window.partitionBy("d").orderBy(*order)))
             .where("rank <= 20").collect())
     assert sorted(map(tuple, got)) == sorted(map(tuple, full))
+
+
+def test_one_driver_mix_is_one_segment(spark):
+    from wirestats.operators.segments import driver_mix_vectors, kmeans_fixed_point
+    rollup = spark.createDataFrame([("g1", "a", 3), ("g2", "a", 5)], "gid string, d string, c bigint")
+    got = kmeans_fixed_point(driver_mix_vectors(rollup, ["a", "b"]), 2).collect()
+    assert sorted(map(tuple, got)) == [("g1", 0, 0.0), ("g2", 0, 0.0)]
+
+
+def test_groups_without_connections_reach_a_threshold_of_zero(spark):
+    from wirestats.operators.approx import heavy_hitter_groups
+    rollup = spark.createDataFrame([("g1", 0), ("g2", 0)], "gid string, c bigint")
+    assert {r.gid for r in heavy_hitter_groups(rollup).collect()} == {"g1", "g2"}

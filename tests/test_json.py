@@ -89,3 +89,16 @@ def test_schema_drift_matches_brute_force(spark, sf_mid):
 def test_key_paths_of_lone_entries_object():
     assert key_paths('{"entries": {"raw": {"x": 1}}, "a": [{"b": null}]}') == [
         "entries", "entries[].raw", "entries[].raw.x", "a", "a[].b"]
+
+
+def test_only_whole_lines_are_accepted(spark):
+    # Made-up export lines, some deliberately broken.
+    import datetime as dt
+    from wirestats.sources.json_reports import parse_lines
+    bodies = ['{"_id":{"$oid":"a"},"rt":{"$date":"2024-03-05"}}', '{"_id":{"$oid":"a"}} trailing', '{"a":1} {"b":2}', '{"a":1},{"b":2}',
+              '{"a":1},0', '{"a":1}]', '{"rt":{"$date":{"$numberLong":"9223372036854775807"}}}', "", "[1]"]
+    lines = spark.createDataFrame([(k, "f", k, None, body) for k, body in enumerate(bodies)],
+                                  "line_id long, file_name string, line_no long, landed_at timestamp_ntz, body string")
+    rows = parse_lines(lines).orderBy("line_id").collect()
+    assert [row.accepted for row in rows] == [True, False, False, False, False, False, True, False, False]
+    assert rows[0].rt == dt.datetime(2024, 3, 5) and rows[6].rt is None

@@ -155,3 +155,23 @@ def test_append_window_keeps_history(spark, sf_small):
     got = loads.append_window(spark, sf_small)
     new = rollups.daily_rollup(spark, sf_small, "2024-02-28", "2024-03-02")
     assert got.count() == t.history.count() + new.count()
+
+
+def test_incremental_job_rerun_adds_nothing(spark, sf_small, tmp_path):
+    target = str(tmp_path / "loaded")
+    first = loads.incremental_load(spark, sf_small, target=target).count()
+    assert first > 0 and loads.incremental_load(spark, sf_small, target=target).count() == 0
+    assert spark.read.parquet(target).count() == first
+
+
+def test_backfill_empties_days_that_lost_their_reports(spark, sf_small, tmp_path):
+    from wirestats.operators import loads as operators
+    from wirestats.sources.loaded_table import LoadedTable
+    from wirestats.sources.tables import Tables
+    tables, table = Tables(spark, sf_small), LoadedTable(spark, str(tmp_path / "loaded"))
+    operators.backfill_range(tables.reports, tables.allowlist, "20240301", "20240305", table)
+    assert table.read().where("day = 2").count() > 0
+    others = table.read().where("day != 2").count()
+    left = tables.reports.where("cast(rt as date) != date'2024-03-02'")
+    operators.backfill_range(left, tables.allowlist, "20240301", "20240305", table)
+    assert table.read().where("day = 2").count() == 0 and table.read().count() == others

@@ -75,8 +75,9 @@ def zoned_to_ntz(ts: Column) -> Column:
 
 
 def epoch_millis_to_ntz(ms: Column) -> Column:
-    """UTC wall clock of epoch milliseconds as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", ms * F.lit(1000),
+    """UTC wall clock of epoch milliseconds as TIMESTAMP_NTZ; NULL outside the years 1 to 9999."""
+    held = F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+    return F.timestamp_add("MICROSECOND", F.try_multiply(held, F.lit(1000)),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
@@ -86,7 +87,8 @@ def iso_to_ntz(text: Column) -> Column:
     Invalid text gives NULL rather than failing the job.
     """
     has_zone = text.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    as_utc = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    day_only = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")  # its day would pass for an offset
+    as_utc = F.when(day_only, F.concat(text, F.lit("T00:00:00Z"))).when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return zoned_to_ntz(F.try_to_timestamp(as_utc))
 
 

@@ -42,7 +42,5 @@ def heavy_hitter_groups(rollup: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per = rollup.where(F.col("gid").isNotNull()).groupBy("gid").agg(F.sum("c").alias("g"))
     total = per.agg(F.sum("g")).first()[0] or 0
-    if total <= 0:
-        return per.sparkSession.createDataFrame([], "gid string, est_connections double")
     return (per.where(F.col("g") >= F.lit(float(total) * share))
             .select("gid", F.col("g").cast("double").alias("est_connections")))

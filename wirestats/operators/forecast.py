@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirestats.functions.dates import as_date, date_lit
+
 FORECAST_SCHEMA = "d string, day date, forecast double, lower double, upper double"
 
 # Ship this module's functions to Python workers by value, so executors
@@ -34,13 +36,13 @@ def _design(days: np.ndarray, origin: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def fit_and_forecast(series: pd.DataFrame, horizon: int = 14) -> pd.DataFrame:
-    """Forecast ``horizon`` days after the series' last day for one driver."""
+def fit_and_forecast(series: pd.DataFrame, last: int, horizon: int = 14) -> pd.DataFrame:
+    """Forecast ``horizon`` days after day number ``last`` for one driver; days without a total had none."""
     d = series["d"].iloc[0]
     days = np.array([(x - dt.date(1970, 1, 1)).days for x in series["day"]])
     order = np.argsort(days)
     days, y = days[order], series["connections"].to_numpy(dtype=float)[order]
-    full = np.arange(days.min(), days.max() + 1)
+    full = np.arange(days.min(), last + 1)
     values = pd.Series(y, index=days).reindex(full, fill_value=0.0).to_numpy()
     X = _design(full, full[0])
     coef, *_ = np.linalg.lstsq(X, values, rcond=None)
@@ -57,9 +59,14 @@ def fit_and_forecast(series: pd.DataFrame, horizon: int = 14) -> pd.DataFrame:
     })
 
 
-def forecast_daily(daily: DataFrame, horizon: int = 14) -> DataFrame:
-    """``daily`` holds (d, day, connections); returns 14-day forecasts."""
-    return daily.groupBy("d").applyInPandas(lambda pdf: fit_and_forecast(pdf, horizon), FORECAST_SCHEMA)
+def forecast_daily(daily: DataFrame, as_of, horizon: int = 14) -> DataFrame:
+    """``daily`` holds (d, day, connections); forecasts the ``horizon`` days from ``as_of`` on.
+
+    All drivers share these days.  Later rows, which only wrong clocks give, are left out.
+    """
+    last = (as_date(as_of) - dt.date(1970, 1, 1)).days - 1
+    return (daily.where(F.col("day") < date_lit(as_of)).groupBy("d")
+            .applyInPandas(lambda pdf: fit_and_forecast(pdf, last, horizon), FORECAST_SCHEMA))
 
 
 def daily_series(latest_history: DataFrame, fresh_rollup: DataFrame) -> DataFrame:

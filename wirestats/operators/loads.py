@@ -68,8 +68,13 @@ def backfill_range(reports: DataFrame, allowlist: DataFrame, start_s: str, end_s
     two-day windows would, and a rerun after a stop completes the range.
     """
     start, end = parse_ymd(start_s), parse_ymd(end_s)
-    if start < end:
-        load_window(reports, allowlist, start, end, table, replace=True, dedupe=dedupe)
+    if start < end and load_window(reports, allowlist, start, end, table, replace=True, dedupe=dedupe)["rows"]:
+        # Days that lost their reports have no new rows to replace the old ones.
+        counted = (R.counted_entries(reports, allowlist, start, end, dedupe=lambda rows: rows)
+                   .select(utc_date(F.col("rt")).alias("date")).distinct())
+        held = rows_in_days(table.read_or_empty(), start, end).select(*S.PARTITION_COLUMNS).distinct()
+        gone = held.withColumn("date", parts_date(*(F.col(c) for c in ("year", "month", "day")))).join(counted, "date", "left_anti")
+        table.empty_days([row.date for row in gone.collect()])
     return start, end
 
 

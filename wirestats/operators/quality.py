@@ -14,7 +14,7 @@ from wirestats.functions.dates import utc_date
 from wirestats.functions.joins import broadcast_if_small
 from wirestats.operators.rollup import drop_accepted
 
-WELL_FORMED_GID = r"^[0-9a-f]{24}$"
+WELL_FORMED_GID = r"\A[0-9a-f]{24}\z"
 
 # Validity reasons in the order they are checked.
 REASONS = ("rt_null", "gid_null", "no_entries", "null_entry", "driver_name_null", "count_null", "count_negative")

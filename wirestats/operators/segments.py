@@ -17,19 +17,13 @@ from pyspark.sql import functions as F
 
 from wirestats.session import cut_lineage
 
-# Vectors have one component per accepted driver; the driver names (and the
-# k centres of this many numbers) are the only data the Spark driver holds.
-MAX_DIMENSIONS = 10_000
-
-
 def driver_mix_vectors(rollup: DataFrame, drivers: list[str]) -> DataFrame:
     """(gid, v) for groups with total connections above 0, where v[i] is the
     group's share of connections made with ``drivers[i]``."""
-    index = F.array_position(F.array(*[F.lit(d) for d in drivers]), F.col("d")) - 1
+    index = rollup.sparkSession.createDataFrame([(d, i) for i, d in enumerate(drivers)], "d string, i int")
     per = (rollup.where(F.col("gid").isNotNull())
            .groupBy("gid", "d").agg(F.sum("c").cast("double").alias("s"))
-           .withColumn("i", index)
-           .where(F.col("i") >= 0))
+           .join(index, "d"))
     grouped = (per.groupBy("gid")
                .agg(F.map_from_entries(F.collect_list(F.struct("i", "s"))).alias("m"), F.sum("s").alias("total"))
                .where(F.col("total") > 0))
@@ -61,8 +55,7 @@ def _means(assigned: DataFrame, n: int) -> dict:
     return out
 
 
-def kmeans_fixed_point(vectors: DataFrame, n: int, k: int = 8, seed: int = 7,
-                       max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(vectors: DataFrame, n: int, k: int = 8, seed: int = 7) -> DataFrame:
     """(gid, cluster, distance) at a k-means fixed point.
 
     ``k`` is lowered to the number of distinct vectors when that is smaller,
@@ -73,23 +66,25 @@ def kmeans_fixed_point(vectors: DataFrame, n: int, k: int = 8, seed: int = 7,
     k = min(k, vectors.select("v").distinct().limit(k).count())
     if k == 0:
         return spark.createDataFrame([], "gid string, cluster int, distance double")
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(
-        vectors.withColumn("features", array_to_vector("v")))
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    if k == 1:  # nothing to seed
+        centers = [[0.0] * n]
+    else:
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(
+            vectors.withColumn("features", array_to_vector("v")))
+        centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    moved = 1.0
+    while moved > 1e-12:
         assigned = _assign(vectors, centers)
         new = _means(assigned, n)
-        if len(new) < len(centers):
+        if len(new) < k:
             # An empty cluster takes the group farthest from its centre.
             far = assigned.orderBy(F.col("d2").desc(), F.col("gid")).select("v").first()["v"]
-            empty = min(j for j in range(len(centers)) if j not in new)
-            centers = [new.get(j, centers[j]) if j != empty else [float(x) for x in far]
-                       for j in range(len(centers))]
+            empty = min(j for j in range(k) if j not in new)
+            centers = [new.get(j, centers[j]) for j in range(empty)] + [[float(x) for x in far]] + [
+                new.get(j, centers[j]) for j in range(empty + 1, len(centers))]
             continue
         updated = [new[j] for j in range(len(centers))]
         moved = max(abs(a - b) for u, c in zip(updated, centers) for a, b in zip(u, c))
         centers = updated
-        if moved <= 1e-12:
-            break
     final = _assign(vectors, centers)
     return final.select("gid", "cluster", F.sqrt("d2").alias("distance"))

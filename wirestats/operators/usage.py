@@ -386,10 +386,25 @@ def connection_anomalies(all_rollup: DataFrame, start, end, threshold: float = 3
             .select("d", "day", "connections", "mean_7d", "std_7d", "z"))
 
 
+# Words that mark a version as earlier than the release of the same number.
+PRE_RELEASE_WORDS = ("a", "alpha", "b", "beta", "dev", "pre", "preview", "rc", "snapshot")
+
+
 def version_key(dv: Column) -> Column:
-    """Numeric components of a version string (``"3.12.0-rc1"`` ->
-    [3, 12, 0, 1]) for ordering; arrays compare element by element."""
-    return F.transform(F.regexp_extract_all(dv, F.lit(r"(\d{1,9})"), 1), lambda x: x.cast("int"))
+    """A version's components as text whose order is that of the versions.
+
+    A number sorts by its length and digits, so it may be of any size.  A
+    pre-release word (after ``!``) sorts before the end of a version (``#``), and
+    that before a further number: 3.12.0-rc1 < 3.12.0 < 3.12.0.1.
+    """
+    def component(part: Column) -> Column:
+        digits = F.ltrim(part, F.lit("0"))
+        return F.when(part.isin(*PRE_RELEASE_WORDS), F.concat(F.lit("!"), part)).otherwise(
+            F.concat(F.lpad(F.length(digits).cast("string"), 6, "0"), digits))
+
+    parts = F.filter(F.regexp_extract_all(F.lower(dv), F.lit("([0-9]+|[a-z]+)"), 1),
+                     lambda part: part.rlike("^[0-9]") | part.isin(*PRE_RELEASE_WORDS))
+    return F.concat(F.transform(parts, component), F.array(F.lit("#")))
 
 
 def driver_version_lag(entries: DataFrame) -> DataFrame:

@@ -53,10 +53,7 @@ def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_groups_by_driver_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight k-means segments of groups by their share of connections per driver."""
     i = Inputs(spark, tables_dir)
-    names = i.allowlist.select("driver_name")
-    if names.limit(SG.MAX_DIMENSIONS + 1).count() > SG.MAX_DIMENSIONS:
-        raise ValueError(f"more than {SG.MAX_DIMENSIONS} accepted drivers; too many vector dimensions")
-    drivers = sorted(r[0] for r in names.collect())
+    drivers = sorted(r[0] for r in i.allowlist.select("driver_name").collect())
     return SG.kmeans_fixed_point(SG.driver_mix_vectors(i.rollup(), drivers), len(drivers))
 
 
@@ -65,10 +62,10 @@ def connection_anomalies(spark: SparkSession, tables_dir: str, start=REPORT_STAR
     return U.connection_anomalies(Inputs(spark, tables_dir).rollup(all_dates=True), start, end)
 
 
-def forecast_daily_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-week daily forecasts per driver from the loaded history and recent reports."""
+def forecast_daily_connections(spark: SparkSession, tables_dir: str, as_of=REPORT_END) -> DataFrame:
+    """Forecasts per driver for the two weeks from ``as_of`` on, from all days before it."""
     i = Inputs(spark, tables_dir)
-    return FC.forecast_daily(FC.daily_series(i.latest_history(), i.rollup(all_dates=True)))
+    return FC.forecast_daily(FC.daily_series(i.latest_history(), i.rollup(all_dates=True)), as_of)
 
 
 def predict_platform_family(spark: SparkSession, tables_dir: str) -> DataFrame:

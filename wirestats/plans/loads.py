@@ -57,11 +57,12 @@ def backfill_range(spark: SparkSession, tables_dir: str, start_s: str = P.BACKFI
 
 def incremental_load(spark: SparkSession, tables_dir: str, as_of=P.REPORT_END,
                      target: str | None = None) -> DataFrame:
-    """Append the finished days after the loaded history's newest day; return
-    the appended rows."""
+    """Append the finished days after the newest day of the loaded history and
+    of the target; return the appended rows, none if nothing is new."""
     t = Tables(spark, tables_dir)
     table = _target(spark, target, "incremental")
-    start, end = L.incremental_load(t.reports, t.allowlist, t.history, table, as_of)
+    loaded = t.history.select("ts").unionByName(table.read_or_empty().select("ts"))
+    start, end = L.incremental_load(t.reports, t.allowlist, loaded, table, as_of)
     if start is not None and start >= end:
         return spark.createDataFrame([], S.ENRICHED)
     return L.rows_in_days(table.read_or_empty(), start, end)

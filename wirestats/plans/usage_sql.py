@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the usage and trend reports."""
 
+from wirestats.operators.usage import PRE_RELEASE_WORDS
 from wirestats.plans.rollups_sql import (ENRICH_ROWS_CTE, FLAT_ENTRIES_CTE, MONTH, enriched_rollup_sql,
                                          rollup_cte_sql)
 
@@ -273,7 +274,11 @@ VERSIONS_BEHIND_NEWEST = FLAT_ENTRIES_CTE + f""",
 e AS (SELECT * FROM counted WHERE {MONTH} AND dv IS NOT NULL AND gid IS NOT NULL),
 v AS (
   SELECT DISTINCT d, dv,
-         list_transform(regexp_extract_all(dv, '(\\d{{1,9}})', 1), lambda x: CAST(x AS INTEGER)) AS key
+         list_append(list_transform(
+           list_filter(regexp_extract_all(lower(dv), '([0-9]+|[a-z]+)', 1),
+                       lambda x: regexp_matches(x, '^[0-9]') OR x IN {PRE_RELEASE_WORDS}),
+           lambda x: CASE WHEN x IN {PRE_RELEASE_WORDS} THEN '!' || x
+                          ELSE lpad(CAST(length(ltrim(x, '0')) AS VARCHAR), 6, '0') || ltrim(x, '0') END), '#') AS key
   FROM e
 ),
 r AS (

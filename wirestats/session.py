@@ -10,6 +10,9 @@ works the same way in both cases.
 from __future__ import annotations
 
 import atexit
+import os
+import shutil
+import tempfile
 import uuid
 
 from py4j.protocol import Py4JError
@@ -56,6 +59,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it
+    needn't be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="package-"), os.path.basename(package))
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(context.applicationId)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of its own and read it back.
 
@@ -82,4 +99,4 @@ def _remove(spark: SparkSession, path: str) -> None:
         pass
 
 
-__all__ = ["shared_dir", "fresh_dir", "scratch_dir", "cut_lineage", "stored"]
+__all__ = ["shared_dir", "fresh_dir", "scratch_dir", "cut_lineage", "ship_package", "stored"]

@@ -73,7 +73,12 @@ def _entries(v: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All lines with ``accepted`` and, for accepted lines, the typed fields."""
     body = F.col("body")
-    parsed = lines.withColumn("v", F.try_parse_json(body))
+    # The parser stops after a first value.  As the first of two array elements
+    # a line is read only if nothing follows it.
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = F.try_variant_get("pair", "$[1]", "variant").isNotNull() & F.try_variant_get("pair", "$[2]", "variant").isNull()
+    parsed = lines.withColumn("pair", pair).withColumn(
+        "v", F.when(whole & (_get(F.col("pair"), "$[1]") == "0"), F.try_variant_get("pair", "$[0]", "variant")))
     accepted = F.col("v").isNotNull() & body.rlike(OBJECT_START)
     v = F.col("v")
     return parsed.select(

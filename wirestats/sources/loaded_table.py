@@ -56,6 +56,12 @@ class LoadedTable:
         (self._writer(rows).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
+    def empty_days(self, days: list) -> None:
+        """Replace the rows of each day with none."""
+        nothing = self.spark.createDataFrame([], self.schema).drop(*S.PARTITION_COLUMNS)
+        for day in days:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/year={day.year}/month={day.month}/day={day.day}")
+
     def create(self, rows: DataFrame) -> None:
         """Write a new table; fails if something already exists at the path."""
         self._writer(rows).mode("errorifexists").parquet(self.path)
