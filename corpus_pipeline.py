@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wirestats.functions.joins import broadcast_if_small
 from wirestats.llm import language, leaks, line_dedup, near_copies, pieces
 from wirestats.llm.queries import tokenizer_path
-from wirestats.session import stored
+from wirestats.session import ship_package, stored
 from wirestats.sources.tables import table_path
 
 #: Removed ids up to this many are sent to all tasks, so that texts aren't shuffled.
@@ -60,6 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of one folder."""
+    ship_package(spark)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestats.llm import language, leaks, line_dedup, near_copies, nearest, personal_data, pieces, shards
-from wirestats.session import scratch_dir
+from wirestats.session import scratch_dir, ship_package
 from wirestats.sources.tables import table_path
 
 SHARDS = 40
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
