@@ -39,7 +39,8 @@ def test_character_map_equals_the_library():
     for text in TEXTS[:-1]:
         data, source = rules.apply(text.encode())
         assert len(source) == len(data) + 1 and source[-1] == len(text.encode())
-        assert data.tobytes().decode().split() == library.normalize(text).replace("▁", " ").split()
+        # A mark in the text can't be told from the marks that the library puts for spaces.
+        assert data.tobytes().decode().replace("▁", " ").split() == library.normalize(text).replace("▁", " ").split()
 
 
 def test_round_trip(spark, path):
