@@ -7,6 +7,7 @@ from wirestats.operators.json_quality import KNOWN_PATHS, key_paths
 from wirestats.plans import json_jobs, json_jobs_sql
 from wirestats.session import fresh_dir
 from wirestats.sources import json_reports as J
+from wirestats.sources.tables import Tables
 
 
 def test_ingest_matches_sql(spark, sf_mid):
@@ -102,3 +103,13 @@ def test_only_whole_lines_are_accepted(spark):
     rows = parse_lines(lines).orderBy("line_id").collect()
     assert [row.accepted for row in rows] == [True, False, False, False, False, False, True, False, False]
     assert rows[0].rt == dt.datetime(2024, 3, 5) and rows[6].rt is None
+
+
+def test_stored_reports_match_sql_and_reruns(spark, sf_small, odd_dir):
+    for tables in (sf_small, odd_dir):
+        target = fresh_dir(spark, "test-store")
+        expected = duck(tables, json_jobs_sql.REPORTS_OF_BOTH_FEEDS)
+        unreadable = J.quarantined_lines(J.parse_lines(Tables(spark, tables).report_lines)).count()
+        for _ in range(2):
+            assert_same(json_jobs.store_reports_by_day(spark, tables, target=target), expected)
+            assert spark.read.parquet(f"{target}/quarantine").count() == unreadable

@@ -175,3 +175,37 @@ def test_backfill_empties_days_that_lost_their_reports(spark, sf_small, tmp_path
     left = tables.reports.where("cast(rt as date) != date'2024-03-02'")
     operators.backfill_range(left, tables.allowlist, "20240301", "20240305", table)
     assert table.read().where("day = 2").count() == 0 and table.read().count() == others
+
+
+def test_clean_up_keeps_late_additions(spark, sf_small):
+    target = fresh_dir(spark, "test-late")
+    LoadedTable(spark, target, S.HISTORY).create(Tables(spark, sf_small).history)
+
+    def connections(df):
+        return df.agg(F.sum("c")).first()[0]
+
+    cleaned = connections(loads.dedupe_history(spark, sf_small, target=target))
+    late = connections(loads.repair_late_days(spark, sf_small, target=target))
+    assert late > 0
+    assert connections(loads.dedupe_history(spark, sf_small, target=target)) == cleaned + late
+    # The reports are in the table now, so a second repair finds none.
+    assert loads.repair_late_days(spark, sf_small, target=target).count() == 0
+
+
+def test_full_load_replaces_earlier_late_additions(spark):
+    def load(hour, c, late):
+        return dict(d="a", year=2024, month=3, day=1, c=c, loaded_at=dt.datetime(2024, 3, 2, hour), late=late)
+
+    def kept(*rows):
+        return sorted(r.c for r in L.latest_load_rows(spark.createDataFrame(list(rows), S.HISTORY)).collect())
+
+    assert kept(load(1, 1, None), load(2, 2, True), load(3, 4, True)) == [1, 2, 4]
+    assert kept(load(1, 1, None), load(2, 2, True), load(3, 4, False), load(4, 8, True)) == [4, 8]
+    assert kept(load(2, 2, True)) == [2]
+
+
+def test_full_dataset_matches_sql_and_reruns(spark, sf_mid):
+    target = fresh_dir(spark, "test-full")
+    expected = duck(sf_mid, loads_sql.COMPLETE_DATASET)
+    assert_same(loads.build_full_dataset(spark, sf_mid, target=target), expected)
+    assert_same(loads.build_full_dataset(spark, sf_mid, target=target), expected)

@@ -50,11 +50,11 @@ def test_splitting_a_range_at_any_midnight_changes_nothing(spark, sf_small, spli
     assert _multiset(parts) == _multiset(once)
 
 
-def test_id_first_dedupe_equals_row_dedupe(spark, odd_dir):
+def test_dropping_known_copies_equals_row_dedupe(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    rows = R.daily_rollup(t.reports, t.allowlist)
-    by_ids = R.daily_rollup(t.reports, t.allowlist, dedupe=R.distinct_reports_by_ids)
-    assert _multiset(by_ids) == _multiset(rows)
+    rows = R.daily_rollup(t.reports, t.allowlist, dedupe=lambda df: df.distinct())
+    by_place = R.daily_rollup(t.reports, t.allowlist)
+    assert _multiset(by_place) == _multiset(rows)
     fallback = R.daily_rollup(t.reports, t.allowlist,
-                              dedupe=lambda df: R.distinct_reports_by_ids(df, max_repeated=0))
+                              dedupe=lambda df: R.distinct_reports(df, max_repeated=0))
     assert _multiset(fallback) == _multiset(rows)

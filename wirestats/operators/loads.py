@@ -40,9 +40,7 @@ def load_window(reports: DataFrame, allowlist: DataFrame, start, end, table: Loa
     With ``replace`` (the default) the window's days are replaced, so a
     reload leaves the table unchanged; otherwise rows are appended and a
     second load doubles them.  A window without reports writes nothing.
-    Returns the counters observed during the write.  For long backfills
-    where few reports repeat, ``dedupe=rollup.distinct_reports_by_ids``
-    shuffles far less data.
+    Returns the counters observed during the write.
     """
     start, end = as_date(start), as_date(end)
     if start >= end:
@@ -70,7 +68,7 @@ def backfill_range(reports: DataFrame, allowlist: DataFrame, start_s: str, end_s
     start, end = parse_ymd(start_s), parse_ymd(end_s)
     if start < end and load_window(reports, allowlist, start, end, table, replace=True, dedupe=dedupe)["rows"]:
         # Days that lost their reports have no new rows to replace the old ones.
-        counted = (R.counted_entries(reports, allowlist, start, end, dedupe=lambda rows: rows)
+        counted = (R.counted_entries(reports, allowlist, start, end, dedupe=R.as_delivered)
                    .select(utc_date(F.col("rt")).alias("date")).distinct())
         held = rows_in_days(table.read_or_empty(), start, end).select(*S.PARTITION_COLUMNS).distinct()
         gone = held.withColumn("date", parts_date(*(F.col(c) for c in ("year", "month", "day")))).join(counted, "date", "left_anti")
@@ -118,36 +116,47 @@ def rows_in_days(df: DataFrame, start, end) -> DataFrame:
     return df.where(cond)
 
 
-def stamp(rows: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Add ``loaded_at``, the time of the load run (UTC wall clock)."""
+def stamp(rows: DataFrame, loaded_at: dt.datetime | None = None, late: bool = False) -> DataFrame:
+    """Add ``loaded_at``, the time of the load run (UTC wall clock), and whether
+    the rows only add late reports to days that were loaded before."""
     when = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return rows.withColumn("loaded_at", F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return rows.withColumns({"loaded_at": F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz"), "late": F.lit(late)})
 
 
 def loaded_days(history: DataFrame) -> DataFrame:
-    """Distinct dates of a loaded table with each date's latest load time."""
+    """Distinct dates of a loaded table with the times of each date's latest
+    load of any kind and of its latest full load."""
     return (history.groupBy(*S.PARTITION_COLUMNS)
-            .agg(F.max("loaded_at").alias("last_loaded_at"))
+            .agg(F.max("loaded_at").alias("last_loaded_at"),
+                 F.max(F.when(~_is_late(), F.col("loaded_at"))).alias("full_loaded_at"))
             .withColumn("date", parts_date(F.col("year"), F.col("month"), F.col("day"))))
 
 
-def latest_load_rows(history: DataFrame) -> DataFrame:
-    """Rows written by each day's latest load run only.
+def _is_late():
+    return F.coalesce(F.col("late"), F.lit(False))
+
+
+def _with_validity(history: DataFrame) -> DataFrame:
+    """Add ``valid``: whether a row is of its day's latest full load or of a
+    late addition after it.
 
-    The per-day latest load time is one row per loaded day, so it is joined
-    by broadcast after a size check; the history itself is never shuffled.
+    The load times are one row per loaded day, so they are joined by broadcast
+    after a size check; the history itself is never shuffled.
     """
-    latest = broadcast_if_small(loaded_days(history).select(*S.PARTITION_COLUMNS, "last_loaded_at"))
-    return (history.join(latest, on=S.PARTITION_COLUMNS, how="inner")
-            .where(F.col("loaded_at") == F.col("last_loaded_at"))
-            .select(*history.columns))
+    full = F.col("full_loaded_at")
+    valid = F.when(_is_late(), full.isNull() | (F.col("loaded_at") > full)).otherwise(F.col("loaded_at") == full)
+    times = broadcast_if_small(loaded_days(history).select(*S.PARTITION_COLUMNS, "full_loaded_at"))
+    return history.join(times, on=S.PARTITION_COLUMNS, how="inner").select(*history.columns, valid.alias("valid"))
+
+
+def latest_load_rows(history: DataFrame) -> DataFrame:
+    """Rows of each day's latest full load and of the late additions after it."""
+    return _with_validity(history).where("valid").drop("valid")
 
 
 def superseded_days(history: DataFrame) -> DataFrame:
-    """Days that hold rows of more than one load run."""
-    return (history.groupBy(*S.PARTITION_COLUMNS)
-            .agg(F.count_distinct("loaded_at").alias("loads"))
-            .where(F.col("loads") > 1).select(*S.PARTITION_COLUMNS))
+    """Days that hold rows of loads that a later full load replaced."""
+    return _with_validity(history).where("NOT valid").select(*S.PARTITION_COLUMNS).distinct()
 
 
 def missing_days(history: DataFrame) -> DataFrame:
@@ -273,3 +282,19 @@ def window_plan(reports: DataFrame, start, end, length_days: int = 2) -> DataFra
     return (windows.join(counts, on="seq", how="left")
             .select("seq", w_start.alias("window_start"), w_end.alias("window_end"),
                     F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports")))
+
+
+def full_dataset(reports: DataFrame, allowlist: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """Every connection before ``as_of`` exactly once, enriched.
+
+    Loaded days keep the rows that are valid and gain rows of the reports that
+    arrived after their last load; days never loaded come from the reports.
+    """
+    days = broadcast_if_small(loaded_days(history).select("date", "last_loaded_at"))
+    dated = R.filter_time_range(reports, end=as_of).withColumn("date", utc_date(F.col("rt")))
+    unloaded = (dated.join(days, "date", "left")
+                .where(F.col("last_loaded_at").isNull() | (F.col("received_at") > F.col("last_loaded_at")))
+                .drop("date", "last_loaded_at"))
+    added = R.daily_rollup(unloaded, allowlist).select(*S.ROLLUP_COLUMNS)
+    rows = latest_load_rows(history).select(*S.ROLLUP_COLUMNS).unionByName(added)
+    return enrich(rows, allowlist).select(*S.ENRICHED_COLUMNS)

@@ -21,7 +21,7 @@ REASONS = ("rt_null", "gid_null", "no_entries", "null_entry", "driver_name_null"
 
 
 def validate_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id: valid, or the first failing reason."""
+    """Reports with ``valid`` and, if they are not, the first failing ``reason``."""
     e = F.col("entries")
     non_null = F.filter(e, lambda x: x.isNotNull())
     reason = (F.when(F.col("rt").isNull(), "rt_null")
@@ -31,8 +31,7 @@ def validate_reports(reports: DataFrame) -> DataFrame:
               .when(F.exists(non_null, lambda x: x["raw"]["driver"]["name"].isNull()), "driver_name_null")
               .when(F.exists(non_null, lambda x: x["count"].isNull()), "count_null")
               .when(F.exists(non_null, lambda x: x["count"] < 0), "count_negative"))
-    return (reports.select("report_id", reason.alias("reason")).distinct()
-            .select("report_id", F.col("reason").isNull().alias("valid"), "reason"))
+    return reports.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def duplicate_reports(reports: DataFrame) -> DataFrame:

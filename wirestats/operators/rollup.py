@@ -4,9 +4,9 @@ The rollup keeps reports in a half-open UTC time range, counts each report
 once, unnests its handshake entries, keeps entries of accepted drivers and
 totals the connections per day and handshake key.
 
-Plan shape: scan -> filter -> partial dedupe -> exchange(report_id) -> final
-dedupe -> generate -> broadcast semi join -> partial aggregate ->
-exchange(group keys) -> final aggregate.  Both aggregates are partial
+Plan shape: repeated ids are found from the id column alone, then scan ->
+filter -> drop known copies -> generate -> broadcast semi join -> partial
+aggregate -> exchange(group keys) -> final aggregate.  Aggregates are partial
 first, so a report delivered many times, or a group holding a large share
 of all reports, is collapsed inside each map task before any shuffle.
 """
@@ -15,9 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
-from wirestats.functions.dates import in_range, midnight, utc_date
+from wirestats.functions.dates import date_lit, in_range, midnight, utc_date
+from wirestats.session import stored
 
 ENTRY_COLUMNS = ["report_id", "pos", "rt", "received_at", "gid", "sv", "count",
                  "d", "dv", "ostype", "os", "osa", "osv", "p"]
@@ -33,49 +36,49 @@ def filter_time_range(reports: DataFrame, start=None, end=None, column: str = "r
         cond = ts >= midnight(start)
     elif end is not None:
         cond = ts < midnight(end)
+    if "day" in reports.columns and reports.schema["day"].dataType == DateType():
+        # The table is partitioned by the date of rt: open only the days in range.
+        if start is not None:
+            cond = cond & (F.col("day") >= date_lit(start))
+        if end is not None:
+            cond = cond & (F.col("day") < date_lit(end))
     return reports.where(cond)
 
 
 REPORT_FIELDS = ["report_id", "rt", "received_at", "gid", "mv", "entries"]
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id.  Copies of a report are identical rows, so a
-    row-level ``distinct`` keeps exactly one copy of each report.
+def distinct_reports(reports: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
+    """One row per report_id; copies of a report are identical rows.
 
-    ``distinct`` is a hash aggregate with a partial step before the exchange:
-    copies inside one task collapse locally, so even a report delivered a
-    huge number of times reaches the final task at most once per map task.
-    Hashing the rows is cheaper than the sort that a keyed
-    ``dropDuplicates`` needs for nested values.
+    Only ids and places in the files are shuffled to find the repeated ids and
+    the copy of each that stays.  Up to ``max_repeated`` of them go to all
+    tasks, which then drop the other copies while they scan, so whole reports
+    never move.  With more of them, or reports that don't come straight from
+    files, equal rows are removed by a ``distinct``, which first collapses
+    copies within each task.
     """
-    return reports.select(*_fields(reports)).distinct()
-
+    rows = reports.select(*_fields(reports))
+    try:
+        placed = reports.select(*rows.columns, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"))
+    except AnalysisException:  # not from files
+        return rows.distinct()
+    repeated = stored(placed.groupBy("report_id").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("kept"))
+                      .where("copies > 1").select("report_id", "kept"), "repeated-reports")
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return rows.distinct()
+    return (placed.join(F.broadcast(repeated), "report_id", "left")
+            .where(F.col("kept").isNull() | (F.col("kept") == F.col("place")))
+            .select(*rows.columns))
 
-def _fields(reports: DataFrame) -> list[str]:
-    return [c for c in REPORT_FIELDS if c in reports.columns]
 
+def as_delivered(reports: DataFrame) -> DataFrame:
+    """All copies of all reports, for results that copies can't change."""
+    return reports
 
-def distinct_reports_by_ids(reports: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
-    """One row per report_id, shuffling whole reports only for repeated ids.
 
-    Repeated ids are found by aggregating the id column alone (a small
-    shuffle); when at most ``max_repeated`` ids repeat, that set is broadcast
-    and splits the reports: reports delivered once pass through without any
-    shuffle, and only the copies go through ``distinct``.  Beyond the bound
-    this is ``distinct_reports``.  For large ranges where few reports repeat,
-    this moves a small fraction of the bytes the row-level distinct moves,
-    at the cost of one extra scan of the id column and a size check.
-    """
-    rows = reports.select(*_fields(reports))
-    repeated = (rows.groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("report_id"))
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
-        return rows.distinct()
-    ids = F.broadcast(repeated)
-    once = rows.join(ids, on="report_id", how="left_anti")
-    copies = rows.join(ids, on="report_id", how="left_semi").distinct()
-    return once.unionByName(copies)
+def _fields(reports: DataFrame) -> list[str]:
+    return [c for c in REPORT_FIELDS if c in reports.columns]
 
 
 def flatten_entries(reports: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def counted_entries(reports: DataFrame, allowlist: DataFrame, start=None, end=No
                     dedupe=distinct_reports) -> DataFrame:
     """Entries the rollup counts: rt in range (non-NULL), each report once,
     non-NULL elements of accepted drivers.  ``dedupe`` picks how repeated
-    reports are removed (``distinct_reports`` or ``distinct_reports_by_ids``)."""
+    reports are removed (``distinct_reports``, or ``as_delivered`` to keep them)."""
     in_window = filter_time_range(reports, start, end).drop("received_at")
     return keep_accepted(flatten_entries(dedupe(in_window)), allowlist)
 

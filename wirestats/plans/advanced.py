@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirestats.functions.dates import as_date
 from wirestats.operators import approx as A
 from wirestats.operators import changes as C
 from wirestats.operators import classify as K
@@ -16,6 +19,7 @@ from wirestats.operators import usage as U
 from wirestats.operators.rollup import filter_time_range
 from wirestats.plans.inputs import Inputs
 from wirestats.plans.period import REPORT_END, REPORT_START
+from wirestats.session import stored
 
 
 def server_version_changes(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -26,7 +30,7 @@ def server_version_changes(spark: SparkSession, tables_dir: str, start=REPORT_ST
 
 def approx_active_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct active groups per day of the month."""
-    return A.approx_active_groups(Inputs(spark, tables_dir).rollup())
+    return A.approx_active_groups(Inputs(spark, tables_dir).rollup(copies=True))
 
 
 def approx_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def approx_connection_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_distinct_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct platform strings per driver over all dates."""
-    return A.approx_distinct_platforms(Inputs(spark, tables_dir).entries(all_dates=True))
+    return A.approx_distinct_platforms(Inputs(spark, tables_dir).entries(all_dates=True, copies=True))
 
 
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +63,8 @@ def cluster_groups_by_driver_mix(spark: SparkSession, tables_dir: str) -> DataFr
 
 def connection_anomalies(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Driver-days far (|z| >= 3) from the previous seven days' connections."""
-    return U.connection_anomalies(Inputs(spark, tables_dir).rollup(all_dates=True), start, end)
+    i = Inputs(spark, tables_dir, as_date(start) - dt.timedelta(days=7), end)
+    return U.connection_anomalies(i.rollup(), start, end)
 
 
 def forecast_daily_connections(spark: SparkSession, tables_dir: str, as_of=REPORT_END) -> DataFrame:
@@ -71,7 +76,8 @@ def forecast_daily_connections(spark: SparkSession, tables_dir: str, as_of=REPOR
 def predict_platform_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language family predicted for the platform strings of drivers without a rule."""
     i = Inputs(spark, tables_dir)
-    pairs = i.entries(all_dates=True).where(F.col("p").isNotNull()).select("d", "p").distinct()
+    pairs = stored(i.entries(all_dates=True, copies=True).where(F.col("p").isNotNull()).select("d", "p").distinct(),
+                   "platforms")
     enriched = E.enrich(pairs, i.allowlist)
     model = K.fit(K.training_pairs(enriched, i.allowlist))
     unruled = enriched.where(F.col("parse_status") == "no_parser").select("d", "p")

@@ -19,18 +19,19 @@ class Inputs(Tables):
         super().__init__(spark, tables_dir)
         self.start, self.end = start, end
 
-    def entries(self, all_dates: bool = False) -> DataFrame:
-        """Counted entries: accepted drivers, non-NULL rt, each report once."""
-        if all_dates:
-            return R.counted_entries(self.reports, self.allowlist)
-        return R.counted_entries(self.reports, self.allowlist, self.start, self.end)
+    def entries(self, all_dates: bool = False, copies: bool = False) -> DataFrame:
+        """Counted entries: accepted drivers, non-NULL rt, each report once, or
+        with ``copies`` as delivered, for results that copies can't change."""
+        dedupe = R.as_delivered if copies else R.distinct_reports
+        period = (None, None) if all_dates else (self.start, self.end)
+        return R.counted_entries(self.reports, self.allowlist, *period, dedupe=dedupe)
 
     def all_entries(self) -> DataFrame:
         """Every non-NULL entry of every report (each report once), any driver."""
         return R.flatten_entries(R.distinct_reports(self.reports.drop("received_at")))
 
-    def rollup(self, all_dates: bool = False) -> DataFrame:
-        return R.rollup_entries(self.entries(all_dates))
+    def rollup(self, all_dates: bool = False, copies: bool = False) -> DataFrame:
+        return R.rollup_entries(self.entries(all_dates, copies))
 
     def enriched(self) -> DataFrame:
         return E.enrich(self.rollup(), self.allowlist).select(*S.ENRICHED_COLUMNS)

@@ -10,8 +10,9 @@ from wirestats import schema as S
 from wirestats.operators import json_quality as JQ
 from wirestats.operators import rollup as R
 from wirestats.plans.period import REPORT_END, REPORT_START
-from wirestats.session import fresh_dir
+from wirestats.session import scratch_dir, stored
 from wirestats.sources import json_reports as J
+from wirestats.sources.report_store import quarantine, read_store, store_reports
 from wirestats.sources.tables import Tables
 
 
@@ -42,7 +43,7 @@ def read_reports_folder(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_report_json(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Parse landed lines into the typed reports table and a quarantine."""
     t = Tables(spark, tables_dir)
-    reports_dir, _ = write_parsed(J.parse_lines(t.report_lines), target or fresh_dir(spark, "ingest"))
+    reports_dir, _ = write_parsed(J.parse_lines(t.report_lines), target or scratch_dir(spark, "ingest"))
     return read_reports_folder(spark, reports_dir)
 
 
@@ -51,7 +52,7 @@ def rollup_from_json(spark: SparkSession, tables_dir: str, start=REPORT_START, e
     """From landed lines to the daily rollup, each report counted once from
     its first line; unreadable lines are quarantined."""
     t = Tables(spark, tables_dir)
-    folder = target or fresh_dir(spark, "rollup_from_json")
+    folder = target or scratch_dir(spark, "rollup_from_json")
     reports_dir, _ = write_parsed(J.parse_lines(t.report_lines), f"{folder}/parsed")
     reports = J.as_report_table(J.first_exports(read_reports_folder(spark, reports_dir)))
     rollup = R.rollup_entries(R.keep_accepted(R.flatten_entries(R.filter_time_range(reports, start, end)),
@@ -60,9 +61,22 @@ def rollup_from_json(spark: SparkSession, tables_dir: str, start=REPORT_START, e
     return spark.read.schema(S.ROLLUP).parquet(f"{folder}/rollup").select(*S.ROLLUP_COLUMNS)
 
 
+def store_reports_by_day(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add the raw reports of both feeds to one table partitioned by report
+    date, each report once, and return it; unreadable lines are quarantined.
+
+    ``target`` holds the folders ``reports`` and ``quarantine``."""
+    t = Tables(spark, tables_dir)
+    folder = target or scratch_dir(spark, "reports_by_day")
+    parsed = stored(J.parse_lines(t.report_lines), "parsed-lines")
+    store_reports(t.reports, parsed, f"{folder}/reports")
+    quarantine(parsed, f"{folder}/quarantine")
+    return read_store(spark, f"{folder}/reports")
+
+
 def json_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, blank lines, invalid lines and re-exported reports per file."""
-    return JQ.json_file_quality(J.parse_lines(Tables(spark, tables_dir).report_lines))
+    return JQ.json_file_quality(stored(J.parse_lines(Tables(spark, tables_dir).report_lines), "parsed-lines"))
 
 
 def json_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

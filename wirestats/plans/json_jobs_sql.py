@@ -82,3 +82,18 @@ SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines,
        count(*) FILTER (WHERE r.reexported) AS reexported
 FROM l LEFT JOIN r USING (line_id) GROUP BY file_name
 """
+
+# Every report of both feeds once; the raw report table goes before the exported lines.
+REPORTS_OF_BOTH_FEEDS = "WITH parsed AS (" + PARSED_REPORT_LINES + """),
+firsts AS (
+  SELECT * FROM parsed
+  WHERE report_id IS NULL OR line_id = (SELECT min(line_id) FROM parsed q WHERE q.report_id = parsed.report_id)
+)
+SELECT DISTINCT 'reports' AS feed, report_id, CAST(NULL AS BIGINT) AS line_id, received_at, CAST(rt AS DATE) AS day,
+       rt, gid, mv, entries
+FROM handshake_reports
+UNION ALL
+SELECT 'json', f.report_id, f.line_id, l.landed_at, CAST(f.rt AS DATE), f.rt, f.gid, f.mv, f.entries
+FROM firsts f JOIN report_json l USING (line_id)
+WHERE f.report_id IS NULL OR f.report_id NOT IN (SELECT report_id FROM handshake_reports)
+"""

@@ -2,8 +2,9 @@
 
 Each job takes the folder of input tables.  A job that writes takes a
 ``target`` folder; when none is given it writes to a fresh folder under the
-shared work folder.  Jobs that maintain an existing loaded table start from
-a copy of the loaded history there, since input folders are read-only.
+shared work folder, which goes when the process ends.  Jobs that maintain a
+loaded table change the one at ``target`` in place; without it they work on a
+copy of the loaded history, since input folders are read-only.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
 from wirestats.operators.enrich import enrich
 from wirestats.plans import period as P
-from wirestats.session import fresh_dir
+from wirestats.session import scratch_dir
 from wirestats.sources.loaded_table import LoadedTable
 from wirestats.sources.tables import Tables
 
 
 def _target(spark: SparkSession, target: str | None, name: str, schema=S.ENRICHED) -> LoadedTable:
-    return LoadedTable(spark, target or fresh_dir(spark, name), schema)
+    return LoadedTable(spark, target or scratch_dir(spark, name), schema)
 
 
-def _history_copy(spark: SparkSession, t: Tables, name: str) -> LoadedTable:
-    table = LoadedTable(spark, fresh_dir(spark, name), S.HISTORY)
+def _history_table(spark: SparkSession, t: Tables, name: str, target: str | None) -> LoadedTable:
+    """The loaded table at ``target``, or a copy of the loaded history."""
+    if target:
+        return LoadedTable(spark, target, S.HISTORY)
+    table = LoadedTable(spark, scratch_dir(spark, name), S.HISTORY)
     table.create(t.history)
     return table
 
@@ -76,43 +80,45 @@ def load_audit(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=P
 
 
 def overwrite_days(spark: SparkSession, tables_dir: str, start=P.OVERWRITE_START,
-                   end=P.OVERWRITE_END) -> DataFrame:
+                   end=P.OVERWRITE_END, target: str | None = None) -> DataFrame:
     """Replace, by whole days, the loaded days recomputed from ``[start, end)``;
     return the table after the merge."""
     t = Tables(spark, tables_dir)
-    table = _history_copy(spark, t, "overwrite_days")
+    table = _history_table(spark, t, "overwrite_days", target)
     table.replace_days(L.stamp(R.daily_rollup(t.reports, t.allowlist, start, end)))
-    return table.read_or_empty()
+    return table.read_or_empty().select(*S.HISTORY_COLUMNS)
 
 
-def append_window(spark: SparkSession, tables_dir: str, start=P.APPEND_START, end=P.APPEND_END) -> DataFrame:
+def append_window(spark: SparkSession, tables_dir: str, start=P.APPEND_START, end=P.APPEND_END,
+                  target: str | None = None) -> DataFrame:
     """Append one window's rollup without replacing anything; return the table."""
     t = Tables(spark, tables_dir)
-    table = _history_copy(spark, t, "append_window")
+    table = _history_table(spark, t, "append_window", target)
     table.append(L.stamp(R.daily_rollup(t.reports, t.allowlist, start, end)))
-    return table.read_or_empty()
+    return table.read_or_empty().select(*S.HISTORY_COLUMNS)
 
 
-def _append_and_return(spark: SparkSession, t: Tables, name: str, rows: DataFrame) -> DataFrame:
-    table = _history_copy(spark, t, name)
+def _append_and_return(table: LoadedTable, rows: DataFrame, late: bool = False) -> DataFrame:
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    table.append(L.stamp(rows, run_time))
+    table.append(L.stamp(rows, run_time, late))
     stamp = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
     return table.read_or_empty().where(F.col("loaded_at") == stamp).select(*S.ROLLUP_COLUMNS)
 
 
-def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fill_missing_days(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load the days inside the loaded period that have no rows; return them."""
     t = Tables(spark, tables_dir)
-    rows = L.rollup_on_days(t.reports, t.allowlist, L.missing_days(t.history))
-    return _append_and_return(spark, t, "fill_missing_days", rows)
+    table = _history_table(spark, t, "fill_missing_days", target)
+    return _append_and_return(table, L.rollup_on_days(t.reports, t.allowlist, L.missing_days(table.read_or_empty())))
 
 
-def repair_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delta rows from reports that arrived after their day was loaded."""
+def repair_late_days(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add rows of the reports that arrived after their day was loaded; return
+    them.  A clean-up keeps them beside the day's full load."""
     t = Tables(spark, tables_dir)
-    rows = R.daily_rollup(L.late_reports(t.reports, t.history), t.allowlist)
-    return _append_and_return(spark, t, "repair_late_days", rows)
+    table = _history_table(spark, t, "repair_late_days", target)
+    rows = R.daily_rollup(L.late_reports(t.reports, table.read_or_empty()), t.allowlist)
+    return _append_and_return(table, rows, late=True)
 
 
 def reenrich_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -120,16 +126,16 @@ def reenrich_history(spark: SparkSession, tables_dir: str, target: str | None =
     t = Tables(spark, tables_dir)
     table = _target(spark, target, "reenrich_history", S.HISTORY_ENRICHED)
     table.create(enrich(t.history, t.allowlist))
-    return table.read_or_empty()
+    return table.read_or_empty().drop("late")
 
 
-def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each day's rows from its latest load run only, rewriting only the
-    days that hold rows of superseded loads."""
+def dedupe_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep each day's rows from its latest full load and later additions only,
+    rewriting only the days that hold rows of superseded loads."""
     t = Tables(spark, tables_dir)
-    table = _history_copy(spark, t, "dedupe_history")
+    table = _history_table(spark, t, "dedupe_history", target)
     L.dedupe_loaded_table(table)
-    return table.read_or_empty()
+    return table.read_or_empty().select(*S.HISTORY_COLUMNS)
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,3 +158,13 @@ def window_plan(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=
     return L.window_plan(t.reports, start, end)
 
 
+def build_full_dataset(spark: SparkSession, tables_dir: str, as_of=P.REPORT_END,
+                       target: str | None = None) -> DataFrame:
+    """Write the complete analytical table: loaded history without superseded
+    loads, late reports, never-loaded days and new days, all enriched.
+
+    Days are replaced whole, so a rerun neither doubles nor loses rows."""
+    t = Tables(spark, tables_dir)
+    table = _target(spark, target, "full_dataset")
+    table.replace_days(L.full_dataset(t.reports, t.allowlist, t.history, as_of))
+    return table.read_or_empty()

@@ -97,3 +97,23 @@ WITH h AS (
 SELECT {ROLLUP_OUT}, loaded_at FROM h WHERE loaded_at = last_loaded_at
 """
 
+# History without superseded loads, late reports and unloaded days before 2024-04-01, enriched.
+COMPLETE_DATASET = FLAT_ENTRIES_CTE + f""",
+loaded AS (
+  SELECT make_date(year, month, day) AS date, max(loaded_at) AS last_loaded_at
+  FROM rollup_history GROUP BY ALL
+),
+unloaded AS (
+  SELECT c.* FROM counted c LEFT JOIN loaded l ON CAST(c.rt AS DATE) = l.date
+  WHERE c.rt < TIMESTAMP '2024-04-01' AND (l.date IS NULL OR c.received_at > l.last_loaded_at)
+),
+rollup AS (
+  SELECT d, dv, gid, os, osa, p, sv,
+         CAST(day(rt) AS INTEGER) AS day, CAST(month(rt) AS INTEGER) AS month,
+         CAST(year(rt) AS INTEGER) AS year,
+         max(rt) AS ts, CAST(coalesce(sum(count), 0) AS BIGINT) AS c
+  FROM unloaded GROUP BY d, dv, gid, os, osa, osv, p, sv, day(rt), month(rt), year(rt)
+),
+latest AS ({LATEST_LOAD_ROWS}),
+rows AS (SELECT {ROLLUP_OUT} FROM latest UNION ALL SELECT {ROLLUP_OUT} FROM rollup)
+""" + ENRICH_ROWS_CTE + f"SELECT {ENRICHED_OUT} FROM enriched"

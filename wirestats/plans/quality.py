@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wirestats.operators import quality as Q
+from wirestats.operators import rollup as R
 from wirestats.plans.inputs import Inputs
+from wirestats.session import stored
 
 
-def validate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each report valid, or quarantined with its first failing rule."""
-    return Q.validate_reports(Inputs(spark, tables_dir).reports)
+def validate_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Each report valid, or quarantined with its first failing rule.
+
+    Whole reports are written to ``target``, which must not exist yet: the valid
+    ones to its folder ``valid=true``, the others with their reason to ``valid=false``."""
+    reports = R.distinct_reports(Inputs(spark, tables_dir).reports)
+    return (stored(Q.validate_reports(reports), "validated-reports", target, "valid")
+            .select("report_id", "valid", "reason"))
 
 
 def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from wirestats import schema as S
 from wirestats.operators import enrich as E
 from wirestats.operators import rollup as R
 from wirestats.plans.period import REPORT_END, REPORT_START
+from wirestats.session import stored
 from wirestats.sources.tables import Tables
 
 
@@ -26,18 +27,20 @@ def daily_rollup_with_os_version(spark: SparkSession, tables_dir: str,
     return R.daily_rollup(t.reports, t.allowlist, start, end, keep_os_version=True)
 
 
-def flatten_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One flat row per handshake entry of every report (each report once),
-    all driver names and report times kept."""
+def flatten_entries(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write one flat row per handshake entry of every report (each report
+    once), all driver names and report times kept; return the table read back.
+
+    ``target`` must not exist yet; without it the table goes with the process."""
     t = Tables(spark, tables_dir)
-    return R.flatten_entries(R.distinct_reports(t.reports)).select(*R.ENTRY_COLUMNS)
+    return stored(R.flatten_entries(R.distinct_reports(t.reports)).select(*R.ENTRY_COLUMNS), "flat-entries", target)
 
 
 def enrich_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed language version, framework and status of every distinct
     (driver, platform) pair counted by the rollup over all dates."""
     t = Tables(spark, tables_dir)
-    pairs = R.counted_entries(t.reports, t.allowlist).select("d", "p").distinct()
+    pairs = R.counted_entries(t.reports, t.allowlist, dedupe=R.as_delivered).select("d", "p").distinct()
     return E.enrich(pairs, t.allowlist).select("d", "p", *S.ENRICH_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from wirestats.operators import enrich as E
 from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
 from wirestats.plans import period as P
-from wirestats.session import fresh_dir
+from wirestats.session import scratch_dir
 from wirestats.sources.loaded_table import LoadedTable
 from wirestats.sources.tables import Tables
 
@@ -27,14 +27,14 @@ def scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded rollup table read back with its fixed schema."""
-    return Tables(spark, tables_dir).history
+    return Tables(spark, tables_dir).history.select(*S.HISTORY_COLUMNS)
 
 
 def write_rollup(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=P.REPORT_END,
                  target: str | None = None) -> DataFrame:
     """Write the enriched rollup of ``[start, end)`` partitioned by day; read it back."""
     t = Tables(spark, tables_dir)
-    table = LoadedTable(spark, target or fresh_dir(spark, "write_rollup"))
+    table = LoadedTable(spark, target or scratch_dir(spark, "write_rollup"))
     table.replace_days(L.enriched_rows(t.reports, t.allowlist, start, end))
     return table.read_or_empty()
 
@@ -42,7 +42,7 @@ def write_rollup(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end
 def write_empty_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a window, then a window without reports; the table is unchanged."""
     t = Tables(spark, tables_dir)
-    table = LoadedTable(spark, fresh_dir(spark, "write_empty_window"))
+    table = LoadedTable(spark, scratch_dir(spark, "write_empty_window"))
     L.load_window(t.reports, t.allowlist, P.WINDOW_START, P.WINDOW_END, table)
     L.load_window(t.reports, t.allowlist, "2030-01-01", "2030-01-03", table)
     return table.read_or_empty()

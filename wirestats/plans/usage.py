@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestats.functions.dates import date_lit
+from wirestats.functions.dates import as_date, date_lit
 from wirestats.operators import enrich as E
+from wirestats.operators import loads as L
+from wirestats.operators import rollup as R
 from wirestats.operators import usage as U
 from wirestats.plans.inputs import Inputs
 from wirestats.plans.period import REPORT_END, REPORT_START
+from wirestats.session import stored
 
 
 def parse_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def parse_error_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_platform_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform sample of up to 5 platform strings per driver without a rule."""
     i = Inputs(spark, tables_dir)
-    return U.sample_platform_strings(i.entries(all_dates=True), i.allowlist)
+    return U.sample_platform_strings(i.entries(all_dates=True, copies=True), i.allowlist)
 
 
 def driver_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +120,8 @@ def rolling_7day_connections(spark: SparkSession, tables_dir: str, start=REPORT_
                              end=REPORT_END) -> DataFrame:
     """Per driver and active day of the month: connections and the total of the seven days
     ending that day."""
-    i = Inputs(spark, tables_dir, start, end)
-    return U.rolling_7day_connections(i.rollup(all_dates=True), date_lit(start), date_lit(end))
+    i = Inputs(spark, tables_dir, as_date(start) - dt.timedelta(days=6), end)
+    return U.rolling_7day_connections(i.rollup(), date_lit(start), date_lit(end))
 
 
 def cumulative_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,13 +139,13 @@ def new_groups_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups seen for the first time each day, across the loaded history and the new
     reports."""
     i = Inputs(spark, tables_dir)
-    return U.new_groups_per_day(i.history, i.entries(all_dates=True))
+    return U.new_groups_per_day(i.history, i.entries(all_dates=True, copies=True))
 
 
 def group_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts: of the groups first active in a week, how many are active in each
     later week."""
-    return U.group_retention_weekly(Inputs(spark, tables_dir).entries(all_dates=True))
+    return U.group_retention_weekly(Inputs(spark, tables_dir).entries(all_dates=True, copies=True))
 
 
 def dormant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,22 +194,25 @@ def connection_count_histogram(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day of the month, the raw entries' connection total next to the rollup's; they
-    must be equal."""
-    i = Inputs(spark, tables_dir)
-    return U.rollup_reconciliation(i.entries(), i.rollup())
+    """Per day of the month, the raw entries' connection total next to the rollup's.
+
+    Raises ``ReconciliationError`` if they differ on any day."""
+    entries = Inputs(spark, tables_dir).entries()
+    days = stored(U.rollup_reconciliation(entries, R.rollup_entries(entries)), "reconciliation")
+    U.assert_reconciled(days)
+    return days
 
 
 def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded day and driver, the loaded total (latest load) next to a fresh total from
     the reports."""
     i = Inputs(spark, tables_dir)
-    return U.history_drift(i.latest_history(), i.rollup(all_dates=True))
+    return U.history_drift(i.latest_history(), L.rollup_on_days(i.reports, i.allowlist, L.loaded_days(i.history)))
 
 
 def group_active_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive active days per group, over all report dates."""
-    return U.group_active_streaks(Inputs(spark, tables_dir).rollup(all_dates=True))
+    return U.group_active_streaks(Inputs(spark, tables_dir).rollup(all_dates=True, copies=True))
 
 
 

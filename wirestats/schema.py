@@ -49,6 +49,16 @@ REPORT_LINE = T.StructType([
 # A parsed JSON report (the typed reports table).
 PARSED_REPORT_COLUMNS = ["line_id", "report_id", "rt", "gid", "mv", "entries"]
 
+# Reports of all feeds in one table, partitioned by ``day``, the UTC date of ``rt``.
+STORED_REPORT = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("report_id", T.StringType()),
+    T.StructField("line_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+    *(field for field in REPORT if field.name not in ("report_id", "received_at")),
+])
+
 ALLOWLIST = T.StructType([
     T.StructField("driver_name", T.StringType()),
     T.StructField("rule", T.StringType()),
@@ -77,7 +87,12 @@ ROLLUP = T.StructType(
 
 ENRICHED = T.StructType(list(ROLLUP.fields) + [T.StructField(c, T.StringType()) for c in ENRICH_COLUMNS])
 
-HISTORY = T.StructType(list(ROLLUP.fields) + [T.StructField("loaded_at", T.TimestampNTZType())])
+# ``late`` marks rows that add late reports to a day's full load.  Files without
+# the column hold full loads only.
+HISTORY = T.StructType(list(ROLLUP.fields) + [
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("late", T.BooleanType()),
+])
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 

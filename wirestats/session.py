@@ -73,14 +73,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, target: str | None = None, *partitions: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of its own and read it back.
 
     For results that several later steps use: they read files that outlive any
-    executor.  The folder goes when the process ends.
+    executor.  The folder goes when the process ends, unless it is a ``target``
+    that the caller names, which must not exist yet.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path = target or scratch_dir(df.sparkSession, name)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

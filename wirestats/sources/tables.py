@@ -17,7 +17,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw handshake reports (nested entries), as delivered, copies included."""
+    """Raw handshake reports (nested entries), as delivered, copies included.
+
+    If the table is partitioned by ``day``, the UTC date of ``rt``, that column
+    comes too, and time filters open only the days they need.
+    """
     return spark.read.schema(S.REPORT).parquet(path)
 
 
@@ -32,8 +36,8 @@ def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A loaded rollup table with load times (``loaded_at``)."""
-    return spark.read.schema(S.HISTORY).parquet(path).select(*S.HISTORY_COLUMNS)
+    """A loaded rollup table with load times (``loaded_at``) and the mark of late additions."""
+    return spark.read.schema(S.HISTORY).parquet(path).select(*S.HISTORY.fieldNames())
 
 
 def read_rollup_table(spark: SparkSession, path: str, schema=S.ENRICHED) -> DataFrame | None:
