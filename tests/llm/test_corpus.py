@@ -123,6 +123,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert leaks.find_leaks(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_items_edited_throughout_are_found(spark):
+    """Made-up items with edits so close together that few neighbouring words stay."""
+    items = [[f"item{k}word{n}" for n in range(size)] for k, size in enumerate([30, 30, 8])]
+    replaced = [f"new{n}" if n % 5 == 4 else word for n, word in enumerate(items[0])]
+    added = [part for n, word in enumerate(items[1]) for part in ([word, f"more{n}"] if n % 2 else [word])]
+    short = [f"other{n}" if n % 3 == 2 else word for n, word in enumerate(items[2])]
+    texts = [" ".join(words(20 + k, 50) + text + words(30 + k, 50)) for k, text in enumerate([replaced, added, short])]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): round(row.score * len(items[row.item_id])) for row in leaks.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): 19, (1, 1): 16, (2, 2): 4}
+
+
 def test_nearest_match_all_products(spark):
     random = np.random.default_rng(3)
     vectors = [(k, random.normal(size=8).round(2).tolist()) for k in range(150)]

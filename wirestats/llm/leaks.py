@@ -1,9 +1,10 @@
 """Passages of training documents that repeat benchmark items, edited ones included.
 
-Each benchmark item is known by its rarest word n-grams, the seeds: counts over
-all documents say which.  A seed found in a document joins the two at the place
-where the item would lie, and a Smith-Waterman alignment of the words there
-scores how much of the item the passage repeats.
+Each benchmark item is known by its rarest pairs of neighbouring words, the
+seeds: counts over all documents say which, and the least score says how many,
+so that every passage that reaches it holds one.  A seed found in a document
+joins the two at the place where the item would lie, and a Smith-Waterman
+alignment of the words there scores how much of the item the passage repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from wirestats.llm.texts import LETTERED, ngram_hashes, slices, text_bytes
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: Shorter items match nothing.
+MIN_WORDS = 3
 #: The least alignment score: matching less differing words, as a share of the item's.
 MIN_SCORE = 0.5
 #: Items are sent to all tasks in parts of this many words at most; each part takes passes over the documents.
@@ -35,7 +38,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
     ``score`` is 1 for a whole copy.  Each differing, missing or added word
     takes away one matching word.  Case and punctuation don't count.  Null
     texts match nothing, nor do items of fewer than 3 words; equal items are
-    all reported.  Extra columns are ignored.
+    all reported.  A passage shares at least two neighbouring words with its
+    item, which any score above one word needs.  Extra columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
@@ -49,7 +53,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
         shared = spark.sparkContext.broadcast(known)
         counts = (texts.mapInArrow(lambda batches, shared=shared: _count(batches, shared.value), "gram int, documents long")
                   .groupBy("gram").agg(F.sum("documents").alias("documents")).collect())
-        seeded = spark.sparkContext.broadcast(known.with_rarest(counts))
+        seeded = spark.sparkContext.broadcast(known.with_seeds(counts, min_score))
         found.append(texts.mapInArrow(
             lambda batches, seeded=seeded: _match(batches, seeded.value, min_score),
             "doc_id long, item_id long, score double, begin long, end long"))
@@ -81,10 +85,17 @@ class Items:
         begins, _, starts = LETTERED.words(data, at)
         words = LETTERED.hashes(data, begins)
         places = _whole_grams(starts)
+        places = places[np.repeat(np.diff(starts), np.diff(starts))[places] >= MIN_WORDS]
         return cls(np.array([item for item, _ in rows], np.int64), words, starts, *_index(words, places))
 
-    def with_rarest(self, counts: list) -> Items:
-        """Only the seeds stay: the half of each item's n-grams that fewest documents hold."""
+    def with_seeds(self, counts: list, min_score: float) -> Items:
+        """Only the seeds stay: of each item's n-grams, those that fewest documents hold.
+
+        An alignment of m matching words in r runs has r - 1 differences at
+        least, so its score is at most m - r + 1, and m - r of the item's
+        n-grams lie in its runs.  To score s, a passage thus holds s - 1 of
+        them, and lacks too few to lack all of the seeds.
+        """
         documents = np.zeros(len(self.grams), np.int64)
         for row in counts:
             documents[row.gram] = row.documents
@@ -93,7 +104,7 @@ class Items:
         order = np.lexsort((self.places, documents[gram], item))
         size = np.bincount(item, minlength=len(self.ids))
         nth = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-        rarest = order[nth < (size[item[order]] + 1) // 2]
+        rarest = order[nth <= _most_edits(np.diff(self.starts), min_score)[item[order]]]
         return Items(self.ids, self.words, self.starts, *_index(self.words, np.sort(self.places[rarest])))
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +117,11 @@ class Items:
         return likely[same], index[same]
 
 
+def _most_edits(size: np.ndarray, min_score: float) -> np.ndarray:
+    """How many differences a passage may have that scores ``min_score`` of an item of ``size`` words."""
+    return size - np.ceil(min_score * size).astype(np.int64)
+
+
 def _whole_grams(starts: np.ndarray) -> np.ndarray:
     """First words of the n-grams that lie within one text."""
     inside = np.ones(max(0, int(starts[-1]) - SEED_WORDS + 1), bool)
@@ -166,8 +182,9 @@ def _match(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) ->
         ids = batch.column(0).to_numpy()
         for hits in _hits(batch, items):
             text, item, low, size = _candidates(hits, items)
-            high = np.minimum(hits.starts[text + 1], low + 3 * size + 1)
-            low = np.maximum(hits.starts[text], low)
+            edits = _most_edits(size, min_score)
+            high = np.minimum(hits.starts[text + 1], low + 2 * size + edits)
+            low = np.maximum(hits.starts[text], low - edits)
             score, last = _align(items.words, items.starts[item], size, hits.words, low, high - low)
             end_word = low + last
             good = np.flatnonzero(score >= min_score * size)
@@ -186,10 +203,10 @@ def _match(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) ->
 
 
 def _candidates(hits: Hits, items: Items) -> tuple[np.ndarray, ...]:
-    """Text, item, first word of the window and item size of each place to align.
+    """Text, item, first beginning and item size of each place to align.
 
     A seed says where its item would begin in the text.  All beginnings within
-    one item length share a window, which reaches half an item to either side.
+    one item length are aligned together.
     """
     times = items.first[hits.gram + 1] - items.first[hits.gram]
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -200,7 +217,7 @@ def _candidates(hits: Hits, items: Items) -> tuple[np.ndarray, ...]:
     step = (place - hits.starts[text] - (spot - items.starts[item])) // size
     text, item, step = np.unique(np.stack([text, item, step]), axis=1)
     size = items.starts[item + 1] - items.starts[item]
-    return text, item, hits.starts[text] + step * size - size // 2, size
+    return text, item, hits.starts[text] + step * size, size
 
 
 def _align(items: np.ndarray, item_at: np.ndarray, item_size: np.ndarray, words: np.ndarray, at: np.ndarray,
