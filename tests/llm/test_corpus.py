@@ -212,3 +212,27 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path):
         found = token_files.count_tokens(spark, str(tmp_path), 2, block_bytes=block).orderBy("file", "document").collect()
         assert [row.n_tokens for row in found] == [len(x) for x in documents] * 2
         assert [row.begin for row in found[:5]] == [0, 4, 5, 46, 49]
+
+
+def test_token_files_larger_than_a_row_are_counted(spark, tmp_path):
+    folder = tmp_path / "a b%20c"
+    folder.mkdir()
+    np.array([5, 6, 2] * 100, "<u2").tofile(folder / "a.bin")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 100)
+    try:
+        found = token_files.count_tokens(spark, str(folder), 2, block_bytes=64).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted((row.document, row.begin, row.n_tokens) for row in found) == [(k, 3 * k, 2) for k in range(100)]
+
+
+def test_token_files_that_only_spark_reads_are_counted(spark, tmp_path):
+    np.array([5, 6, 2] * 100, "<u2").tofile(tmp_path / "a.bin")
+    link = "fs.viewfs.mounttable.tokens.link./in"
+    spark.conf.set(link, tmp_path.as_uri())
+    try:
+        found = token_files.count_tokens(spark, "viewfs://tokens/in", 2, block_bytes=64).collect()
+    finally:
+        spark.conf.unset(link)
+    assert sorted((row.document, row.begin, row.n_tokens) for row in found) == [(k, 3 * k, 2) for k in range(100)]
