@@ -189,6 +189,21 @@ def test_tagger_learns_spans(spark):
     assert (rows[0].n_email, rows[0].n_ip, rows[240].n_email, rows[241].spans) == (1, 1, 0, "")
 
 
+class DigitTagger:
+    """Tags every run of digits as one span."""
+
+    def decode(self, windows):
+        digits = windows == personal_data.classes("0")[0]
+        begins = digits & ~np.pad(digits, ((0, 0), (1, 0)))[:, :-1]
+        return np.where(begins, 1, np.where(digits, 2, 0)), np.ones(windows.shape)
+
+
+@pytest.mark.parametrize("size", [10, 48, 60, 96, 300])
+def test_tagged_spans_are_whole_wherever_they_stand(size):
+    texts = [" " * begin + "1" * size + " " * after for begin in range(100) for after in (0, 150)]
+    assert personal_data.tagged_spans(texts, DigitTagger()) == [[(k // 2, 0, k // 2 + size)] for k in range(200)]
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns.
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "why?"), (1, 3, "assistant", "because"), (2, 0, "user", None), (3, 0, "user", "x")]

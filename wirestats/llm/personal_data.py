@@ -116,11 +116,12 @@ def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """The tagger's spans of each text: of those that overlap, in one window or
     several, the surest stays.  A span holds a digit or @ and is no part of a
-    longer word."""
+    longer word.  One that the end of a window cuts goes on in the next window."""
     starts = [_windows(text) for text in texts]
     owner = np.repeat(np.arange(len(texts)), [len(x) for x in starts])
     origin = np.concatenate([np.empty(0, np.int64), *starts]).astype(np.int64)
     found: list[list[tuple[float, Span]]] = [[] for _ in texts]
+    cut = None, 0, False, 0.0, 0  # the last span that reached the end of its window
     for first in range(0, len(owner), 2048):
         block = slice(first, first + 2048)
         inputs = np.concatenate([_cut(texts[text], origin[block][owner[block] == text]) for text in np.unique(owner[block])])
@@ -131,12 +132,18 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             rest = tags[at, left + 1:] != tags[at, left] + 1
             right = left + 1 + int(rest.argmax() if rest.any() else len(rest))
             text, shift = int(owner[first + at]), int(origin[first + at])
-            sure = (sums[at, right] - sums[at, left]) / (right - left)
-            cut = left == 0 and shift > 0 or right == WINDOW and shift + WINDOW < len(texts[text])
-            span = (shift + left, int(tags[at, left]) // 2, min(shift + right, len(texts[text])))
+            kind, begins, ends = int(tags[at, left]) // 2, shift + left, min(shift + right, len(texts[text]))
+            total, size, whole = sums[at, right] - sums[at, left], right - left, left > 0 or shift == 0
+            before, earlier, begun, chance, length = cut
+            if not whole and before == (text, shift - WINDOW // 2, kind) and earlier < ends and shift + WINDOW // 2 <= ends:
+                begins, whole, total, size = earlier, begun, total + chance, size + length
+            if right == WINDOW and shift + WINDOW < len(texts[text]):
+                cut = (text, shift, kind), begins, whole, total, size
+                continue
+            sure, span = total / size, (begins, kind, ends)
             around = texts[text][max(0, span[0] - 1):span[0]] + texts[text][span[2]:span[2] + 1]
             alone = not any(map(str.isalnum, around))
-            if sure >= SURE and not cut and alone and _HINT.search(texts[text], span[0], span[2]):
+            if sure >= SURE and whole and alone and _HINT.search(texts[text], span[0], span[2]):
                 found[text].append((-sure, span))
     return [_surest(spans) for spans in found]
 
