@@ -189,6 +189,15 @@ def test_tagger_learns_spans(spark):
     assert (rows[0].n_email, rows[0].n_ip, rows[240].n_email, rows[241].spans) == (1, 1, 0, "")
 
 
+def test_tagger_learns_from_whole_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(personal_data.Tagger, "fit", lambda self, windows, tags: learned.append(tags))
+    text = "year 1999 " * 2000 + "name@mail.example.com"  # a made-up address
+    personal_data.learn(table(spark, [text]))
+    personal_data.learn(table(spark, [text]), text_windows=5)
+    assert [len(tags) for tags in learned] == [64, 5] and all((tags == 1).any() for tags in learned)
+
+
 class DigitTagger:
     """Tags every run of digits as one span."""
 

@@ -23,6 +23,8 @@ from wirestats.llm.texts import in_slices
 KINDS = ("email", "ip", "card", "phone")
 #: The tagger learns from this many texts that hold a digit or an @.
 SAMPLE_TEXTS = 800
+#: And from this many windows of each at most, so that no long text outweighs the others.
+TEXT_WINDOWS = 64
 #: The least probability, on average over its characters, of a span that the tagger adds.
 SURE = 0.9
 
@@ -62,15 +64,18 @@ def _is_card(text: str) -> bool:
     return 14 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
-def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
+def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, text_windows: int = TEXT_WINDOWS) -> Tagger | None:
     """A tagger trained on ``sample_texts`` texts, the first by a hash of doc_id
-    of those with a digit or @, labelled by the rules; None without such texts."""
+    of those with a digit or @, labelled by the rules; None without such texts.
+    Of a text with more than ``text_windows`` windows that hold or adjoin a digit
+    or @, so many are used, spread evenly from its beginning to its end."""
     rows = (documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("doc_id").alias("order"))
             .orderBy("order", "doc_id").limit(sample_texts).collect())
     texts = documents.where(F.col("doc_id").isin([row.doc_id for row in rows])).select("doc_id", "text").orderBy("doc_id")
     inputs, labels = [], []
     for row in texts.toLocalIterator():
-        starts = _windows(row.text)[:64]
+        starts = _windows(row.text)
+        starts = starts[np.linspace(0, len(starts) - 1, min(len(starts), text_windows)).astype(np.int64)]
         tags = np.zeros(len(row.text) + WINDOW, np.int64)
         for start, kind, end in rule_spans(row.text):
             tags[start:end] = 2 * kind + 2
