@@ -58,3 +58,14 @@ def test_dropping_known_copies_equals_row_dedupe(spark, odd_dir):
     fallback = R.daily_rollup(t.reports, t.allowlist,
                               dedupe=lambda df: R.distinct_reports(df, max_repeated=0))
     assert _multiset(fallback) == _multiset(rows)
+
+
+def test_reports_are_counted_once_by_one_rule(spark, tmp_path):
+    rows = [("a", 1), ("a", 2), ("a", 2), ("b", 3), (None, 4), (None, 4)]  # made-up reports
+    made = spark.createDataFrame(rows, "report_id string, gid long")
+    made.write.parquet(str(tmp_path / "reports"))
+    read = spark.read.parquet(str(tmp_path / "reports"))
+    few, many, unfiled = (sorted(row.report_id or "" for row in found.collect()) for found in (
+        R.distinct_reports(read), R.distinct_reports(read, max_repeated=0), R.distinct_reports(made)))
+    assert few == many == unfiled == ["", "", "a", "b"]
+    assert R.distinct_reports(read).exceptAll(R.distinct_reports(read, max_repeated=0)).count() == 0

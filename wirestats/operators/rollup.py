@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
 from wirestats.functions.dates import date_lit, in_range, midnight, utc_date
+from wirestats.functions.joins import broadcast_if_small
 from wirestats.session import stored
 
 ENTRY_COLUMNS = ["report_id", "pos", "rt", "received_at", "gid", "sv", "count",
@@ -49,25 +50,25 @@ REPORT_FIELDS = ["report_id", "rt", "received_at", "gid", "mv", "entries"]
 
 
 def distinct_reports(reports: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
-    """One row per report_id; copies of a report are identical rows.
+    """One row per report_id, also where rows that share it differ; every row
+    without an id is a report of its own.
 
     Only ids and places in the files are shuffled to find the repeated ids and
     the copy of each that stays.  Up to ``max_repeated`` of them go to all
     tasks, which then drop the other copies while they scan, so whole reports
-    never move.  With more of them, or reports that don't come straight from
-    files, equal rows are removed by a ``distinct``, which first collapses
-    copies within each task.
+    never move.  More of them are joined by a shuffle.  Of reports that don't
+    come straight from files, the least row of each id stays.
     """
     rows = reports.select(*_fields(reports))
     try:
         placed = reports.select(*rows.columns, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"))
     except AnalysisException:  # not from files
-        return rows.distinct()
+        own = F.when(F.col("report_id").isNull(), F.monotonically_increasing_id())
+        return (rows.select("report_id", own.alias("own"), F.struct(*rows.columns).alias("report"))
+                .groupBy("report_id", "own").agg(F.min("report").alias("report")).select("report.*"))
     repeated = stored(placed.groupBy("report_id").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("kept"))
                       .where("copies > 1").select("report_id", "kept"), "repeated-reports")
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
-        return rows.distinct()
-    return (placed.join(F.broadcast(repeated), "report_id", "left")
+    return (placed.join(broadcast_if_small(repeated, max_repeated), "report_id", "left")
             .where(F.col("kept").isNull() | (F.col("kept") == F.col("place")))
             .select(*rows.columns))
 
