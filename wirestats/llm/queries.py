@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestats.llm import language, leaks, line_dedup, near_copies, nearest, personal_data, pieces, shards
+from wirestats.llm import language, leaks, line_dedup, near_copies, nearest, personal_data, pieces, shards, whitening
 from wirestats.session import scratch_dir, ship_package
 from wirestats.sources.tables import table_path
 
@@ -79,3 +79,15 @@ def repeated_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every document before and after removing those that repeat across documents."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.line_digests(documents, line_dedup.keep_bitmaps(documents))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four uncorrelated components that hold most variance."""
+    vectors = whitening.rounded(_table(spark, tables_dir, "embeddings"))
+    distinct = whitening.distinct_vectors(vectors)
+    learned = whitening.fit(distinct, components=4)
+    error = whitening.identity_error(distinct, learned) if learned else None
+    shares = F.array(*[F.lit(float(share)) for share in (learned.shares if learned else [])]).cast("array<double>")
+    return (whitening.whiten(vectors, learned).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(learned.count if learned else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(shares, "place").alias("explained"), F.lit(error).cast("double").alias("identity_error")))
