@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestats.llm import language, leaks, line_dedup, near_copies, nearest, personal_data, pieces, shards, whitening
+from wirestats.llm import language, leaks, line_dedup, near_copies, nearest, personal_data, pieces, quality, shards, whitening
 from wirestats.session import scratch_dir, ship_package
 from wirestats.sources.tables import table_path
 
@@ -81,6 +81,15 @@ def repeated_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.line_digests(documents, line_dedup.keep_bitmaps(documents))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good the text of every document is, learned from labelled documents
+    of which a third, marked ``held_out``, is kept apart to measure accuracy."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality.score(documents, quality.learn(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the four uncorrelated components that hold most variance."""
     vectors = whitening.rounded(_table(spark, tables_dir, "embeddings"))

@@ -82,12 +82,20 @@ class WordRule:
         numbers times a power of their place in the word, modulo 2**64."""
         if not len(begins):
             return np.empty(0, np.uint64)
-        spans = np.diff(begins, append=len(data))
-        place = np.arange(begins[0], len(data)) - np.repeat(begins, spans)
-        powers = np.full(int(spans.max()), _STEP, np.uint64)
+        # Pieces bound the memory; a piece that goes on with a word counts its place in that word.
+        cuts = np.union1d(begins, np.arange(begins[0], len(data), _PIECE))
+        powers = np.full(_PIECE, _STEP, np.uint64)
         powers[0] = 1
-        products = self.codes[data[begins[0]:]] * np.multiply.accumulate(powers)[place]
-        return mix(np.add.reduceat(products, begins - begins[0]))
+        powers = np.multiply.accumulate(powers)
+        sums = np.empty(len(cuts), np.uint64)
+        for first, last in slices(np.append(cuts, len(data)), _PIECE):
+            begin, end = cuts[first], cuts[last] if last < len(cuts) else len(data)
+            place = np.arange(begin, end) - np.repeat(cuts[first:last], np.diff(cuts[first:last], append=end))
+            sums[first:last] = np.add.reduceat(self.codes[data[begin:end]] * powers[place], cuts[first:last] - begin)
+        owner = np.searchsorted(begins, cuts, side="right") - 1
+        later = np.flatnonzero(cuts != begins[owner])
+        sums[later] *= np.array([pow(int(_STEP), int(place), 2 ** 64) for place in cuts[later] - begins[owner[later]]], np.uint64)
+        return mix(np.add.reduceat(sums, np.searchsorted(cuts, begins)))
 
 
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -114,7 +122,11 @@ def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes hashed at once.
+_PIECE = 1 << 18
 #: Words are runs of anything but white space.
 SPACED = WordRule.of(~np.isin(np.arange(256), list(WHITE_SPACE)))
 #: Words are runs of letters and digits; all characters beyond ASCII count as letters.
 LETTERED = WordRule.of(_bytes_in((48, 57), (65, 90), (97, 122), (128, 255)))
+#: "Words" are whole lines.
+LINED = WordRule.of(np.arange(256) != ord("\n"))
