@@ -58,7 +58,7 @@ def check(spark, rows):
 
 def test_witnesses_match_a_plain_tree(spark):
     # Made-up records: a large source, single ones, null and empty values, repeated rows.
-    rows = [(k, "big", "en", f"text {k}\n" * (k % 4), "x") for k in range(14_000)]  # several blocks
+    rows = [(k, "big", "en", f"text {k}\n" * (k % 4), "x") for k in range(3_000)]  # several blocks
     rows += [(900, None, None, None, None), (901, None, "en", "", "x"), (902, "", "en", "é", "x"), (903, "one", "en", "z" * 100_000, "x")]
     rows += [(7, "twins", "en", "same", "x")] * 5 + [(None, "twins", "en", "no id", "x"), (None, "ä", "en", "b", "x"), (3, "z", "en", "b", "x")]
     check(spark, rows)

@@ -28,8 +28,8 @@ from wirestats.functions.joins import broadcast_if_small
 from wirestats.session import stored
 
 ARITY = 3
-#: Levels that one task closes: 6,561 leaves.
-LEVELS = 8
+#: Levels of a block, which one task closes: 729 leaves.
+LEVELS = 6
 
 _WIDTH = ARITY ** LEVELS
 _PATH = T.ArrayType(T.StructType([T.StructField("before", T.StringType()), T.StructField("after", T.StringType())]))

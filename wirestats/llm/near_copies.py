@@ -37,7 +37,7 @@ CLASSES = 32
 #: Sets of up to PAIRED_TO shingles index single frequent shingles, those from
 #: PAIRED_FROM pairs; similar sets always have one way in common.
 PAIRED_FROM, PAIRED_TO = 51, 64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Document ids up to this many are sent to all tasks instead of joined by a shuffle.
 MAX_IDS = 2_000_000
 
@@ -150,7 +150,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     bits = max(4, math.ceil(math.log2(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, max_bytes=4 * SLICE_BYTES):
+        for batch in in_slices(batches, max_bytes=16 * SLICE_BYTES):
             keys = np.sort(np.concatenate([np.empty(0, np.uint64), *(grams for _, grams, _ in _shingles(batch))]) >> np.uint64(32 - bits))
             # A number that repeats more often than it must is sent as often as it must.
             keys = np.concatenate([keys[:FREQUENT], keys[FREQUENT:][keys[FREQUENT:] != keys[:-FREQUENT]]])

@@ -50,6 +50,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.ListArray.from_arrays(starts, pa.array(np.concatenate(part), pa.int32())) for part in zip(*found))],
                 names=["doc_id", "ids", "begins", "ends"])
+        shared.value.words.clear()  # the worker goes on to other work
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, ids array<int>, begins array<int>, ends array<int>")
@@ -84,6 +85,7 @@ def round_trip_digests(documents: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        shared.value.words.clear()  # the worker goes on to other work
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
