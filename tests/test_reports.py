@@ -37,6 +37,7 @@ CASES = [
     (usage.history_drift, usage_sql.LOADED_VS_FRESH),
     (usage.group_active_streaks, usage_sql.ACTIVE_STREAKS),
     (usage.driver_version_lag, usage_sql.VERSIONS_BEHIND_NEWEST),
+    (usage.driver_migrations, usage_sql.DRIVER_MOVES),
     (quality.validate_reports, quality_sql.REPORT_VALIDITY),
     (quality.duplicate_reports, quality_sql.REPEATED_DELIVERIES),
     (quality.report_quality_daily, quality_sql.DAILY_QUALITY),

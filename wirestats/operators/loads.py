@@ -40,7 +40,8 @@ def load_window(reports: DataFrame, allowlist: DataFrame, start, end, table: Loa
     With ``replace`` (the default) the window's days are replaced, so a
     reload leaves the table unchanged; otherwise rows are appended and a
     second load doubles them.  A window without reports writes nothing.
-    Returns the counters observed during the write.
+    Returns the counters observed during the write, which also go to the
+    table's log of runs.
     """
     start, end = as_date(start), as_date(end)
     if start >= end:
@@ -52,6 +53,7 @@ def load_window(reports: DataFrame, allowlist: DataFrame, start, end, table: Loa
         table.append(rows)
     metrics = dict(obs.get)
     log.info("loaded [%s, %s): %s", start, end, metrics)
+    table.record_run(f"window-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}", start, end, metrics)
     return metrics
 
 
@@ -76,37 +78,59 @@ def backfill_range(reports: DataFrame, allowlist: DataFrame, start_s: str, end_s
     return start, end
 
 
-def incremental_range(loaded: DataFrame | None, as_of=None) -> tuple[dt.date | None, dt.date]:
+def incremental_range(loaded: DataFrame | LoadedTable | None, as_of=None) -> tuple[dt.date | None, dt.date]:
     """``(start, end)`` of the next incremental load.
 
     ``start`` is the day after the newest loaded ``ts`` (None for a missing
     or empty table, meaning no lower bound); ``end`` is ``as_of``, by default
-    the current UTC date, so an unfinished day is never loaded.
+    the current UTC date, so an unfinished day is never loaded.  Of a
+    ``LoadedTable`` only the newest day is read.
     """
     end = as_date(as_of) if as_of is not None else utc_today()
-    newest = None if loaded is None else loaded.agg(F.max("ts")).first()[0]
+    if isinstance(loaded, LoadedTable):
+        newest = loaded.high_water_mark()
+    else:
+        newest = None if loaded is None else loaded.agg(F.max("ts")).first()[0]
     start = None if newest is None else newest.date() + dt.timedelta(days=1)
     return start, end
 
 
-def incremental_load(reports: DataFrame, allowlist: DataFrame, loaded: DataFrame | None,
-                     target: LoadedTable, as_of=None) -> tuple[dt.date | None, dt.date]:
+def incremental_load(reports: DataFrame, allowlist: DataFrame, loaded: DataFrame | LoadedTable | None,
+                     target: LoadedTable, as_of=None, dedupe=R.distinct_reports) -> tuple[dt.date | None, dt.date]:
     """Append every finished day after the newest loaded day to ``target``.
 
     ``loaded`` is the table read for the high-water mark (normally
     ``target`` itself).  Late reports for loaded days are not picked up
-    here; a backfill of those days repairs them.
+    here; a backfill of those days repairs them.  The target's log keeps one
+    record for each ``as_of``, also of runs that find nothing to load.
     """
     start, end = incremental_range(loaded, as_of)
-    if start is not None and start >= end:
-        return start, end
-    rows = enrich(R.daily_rollup(reports, allowlist, start, end), allowlist).select(*S.ENRICHED_COLUMNS)
-    rows, obs = observed(rows)
-    target.append(rows)
-    log.info("incremental load [%s, %s): %s", start, end, dict(obs.get))
+    counters = {"rows": 0, "connections": 0, "errors": 0, "no_platform": 0}
+    if start is None or start < end:
+        rows, obs = observed(enriched_rows(reports, allowlist, start, end, dedupe))
+        target.append(stamp(rows) if "loaded_at" in target.schema.fieldNames() else rows)
+        counters = dict(obs.get)
+    log.info("incremental load [%s, %s): %s", start, end, counters)
+    target.record_run(end.isoformat(), start, end, counters)
     return start, end
 
 
+def missed_reports(runs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to each load run how many reports of the days it loaded arrived only
+    when it had begun, at the midnight that starts its ``end_day``.
+
+    Reports are counted per day and day of arrival first, so what is compared
+    with the runs grows with the calendar, not with the reports.
+    """
+    arrivals = (reports.select("report_id", utc_date(F.col("rt")).alias("date"), utc_date(F.col("received_at")).alias("arrived"))
+                .where(F.col("date").isNotNull()).distinct()
+                .groupBy("date", "arrived").agg(F.count(F.lit(1)).alias("reports")))
+    late = ((F.col("arrived") >= F.col("end_day")) & (F.col("date") <= F.col("newest_day"))
+            & (F.col("start_day").isNull() | (F.col("date") >= F.col("start_day"))))
+    found = runs.join(arrivals, late).groupBy("run").agg(F.sum("reports").alias("missed"))
+    return runs.join(found, "run", "left").select(*runs.columns, F.coalesce("missed", F.lit(0)).cast("bigint").alias("missed"))
+
+
 def rows_in_days(df: DataFrame, start, end) -> DataFrame:
     """Rows of a loaded table whose (year, month, day) lies in ``[start, end)``."""
     d = parts_date(F.col("year"), F.col("month"), F.col("day"))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestats import schema as S
-from wirestats.functions.dates import utc_date
+from wirestats.functions.dates import as_date, midnight, utc_date
 from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
 from wirestats.operators.enrich import enrich
 from wirestats.plans import period as P
-from wirestats.session import scratch_dir
+from wirestats.session import scratch_dir, stored
 from wirestats.sources.loaded_table import LoadedTable
+from wirestats.sources.rollup_documents import read_documents, write_documents
 from wirestats.sources.tables import Tables
 
 
@@ -72,6 +73,51 @@ def incremental_load(spark: SparkSession, tables_dir: str, as_of=P.REPORT_END,
     return L.rows_in_days(table.read_or_empty(), start, end)
 
 
+def load_run_log(spark: SparkSession, tables_dir: str, first=P.FIRST_RUN, last=P.REPORT_END,
+                 target: str | None = None) -> DataFrame:
+    """Run the scheduled daily load once for every day from ``first`` to ``last``,
+    each with the reports received before that day, and return the log of runs:
+    what each loaded, and how many reports of its days arrived too late for it.
+
+    Reports are written once by day, so that a run opens only the days it loads.
+    The loaded table starts as the loaded history, or as what ``target`` holds;
+    days that its log has are not run again.
+    """
+    t = Tables(spark, tables_dir)
+    table = LoadedTable(spark, target or scratch_dir(spark, "load_run_log"), S.HISTORY_ENRICHED)
+    if table.read() is None:
+        table.create(enrich(t.history, t.allowlist))
+    by_day = stored(R.distinct_reports(t.reports).withColumn("day", utc_date(F.col("rt"))).hint("rebalance", "day"),
+                    "reports-by-day", None, "day")
+    done = {row.run for row in table.runs().select("run").collect()}
+    for k in range((as_date(last) - as_date(first)).days + 1):
+        run_day = as_date(first) + dt.timedelta(days=k)
+        if run_day.isoformat() not in done:
+            received = by_day.where(F.col("received_at") < midnight(run_day))
+            L.incremental_load(received, t.allowlist, table, table, run_day, dedupe=R.as_delivered)
+    runs = table.runs().where(F.col("run") == F.col("end_day").cast("string"))
+    return L.missed_reports(runs, by_day).select(
+        F.col("end_day").alias("run_day"), "start_day", "rows", "connections", "errors", "no_platform", "missed")
+
+
+def export_rollup_documents(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=P.REPORT_END,
+                            target: str | None = None) -> DataFrame:
+    """Write the enriched rollup of ``[start, end)`` as JSON documents to text
+    files in the new folder ``target``; return the lines read back."""
+    t = Tables(spark, tables_dir)
+    path = target or scratch_dir(spark, "rollup-documents")
+    write_documents(L.enriched_rows(t.reports, t.allowlist, start, end), path)
+    return spark.read.text(path).withColumnRenamed("value", "doc")
+
+
+def import_rollup_documents(spark: SparkSession, tables_dir: str, documents: str, target: str | None = None) -> DataFrame:
+    """Load the JSON documents in the text files at ``documents`` into a new
+    rollup table, from which incremental loads go on; return the table."""
+    table = _target(spark, target, "imported-documents")
+    table.create(read_documents(spark, documents, Tables(spark, tables_dir).allowlist))
+    return table.read_or_empty()
+
+
 def load_audit(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=P.REPORT_END) -> DataFrame:
     """Rows, connections, parse errors and rows without platform per two-day
     load window of ``[start, end)``."""

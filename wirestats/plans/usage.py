@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestats.functions.dates import as_date, date_lit
+from wirestats.operators import changes as C
 from wirestats.operators import enrich as E
 from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
@@ -210,6 +211,14 @@ def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.history_drift(i.latest_history(), L.rollup_on_days(i.reports, i.allowlist, L.loaded_days(i.history)))
 
 
+def driver_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers that groups abandoned since the loaded history, and those they
+    took up instead in the report month."""
+    i = Inputs(spark, tables_dir)
+    month = i.entries().groupBy("gid", "d").agg(R.connections(F.col("count")).alias("c"))
+    return C.driver_migrations(i.history, month)
+
+
 def group_active_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive active days per group, over all report dates."""
     return U.group_active_streaks(Inputs(spark, tables_dir).rollup(all_dates=True, copies=True))

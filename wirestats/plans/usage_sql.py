@@ -290,3 +290,16 @@ cur AS (SELECT gid, d, arg_max(dv, struct_pack(t := rt, v := dv)) AS dv FROM e G
 SELECT cur.gid, cur.d, cur.dv AS current_dv, r.newest_dv, CAST(r.rank - 1 AS INTEGER) AS versions_behind
 FROM cur JOIN r ON cur.d = r.d AND cur.dv = r.dv
 """
+
+DRIVER_MOVES = MONTH_ROLLUP + """,
+before AS (SELECT DISTINCT gid, d FROM rollup_history WHERE gid IS NOT NULL),
+after AS (SELECT gid, d, sum(c) AS c FROM r WHERE gid IS NOT NULL GROUP BY ALL),
+dropped AS (
+  SELECT gid, d AS from_d FROM before
+  WHERE gid IN (SELECT gid FROM after) AND NOT EXISTS (FROM after a WHERE a.gid = before.gid AND a.d = before.d)
+),
+taken AS (SELECT gid, d AS to_d, c FROM after WHERE NOT EXISTS (FROM before b WHERE b.gid = after.gid AND b.d = after.d))
+SELECT from_d, to_d, count(*) AS groups, CAST(sum(c) AS BIGINT) AS connections,
+       (SELECT count(*) FROM dropped x WHERE x.from_d = dropped.from_d) AS dropped
+FROM dropped JOIN taken USING (gid) GROUP BY from_d, to_d
+"""

@@ -96,4 +96,14 @@ HISTORY = T.StructType(list(ROLLUP.fields) + [
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 
+# What one load run did.  ``start_day`` is NULL if it had no lower bound, and
+# ``newest_day``, the last day with rows, if it loaded nothing.
+LOAD_RUN = T.StructType([
+    T.StructField("start_day", T.DateType()),
+    T.StructField("end_day", T.DateType()),
+    T.StructField("newest_day", T.DateType()),
+    *(T.StructField(c, T.LongType()) for c in ("rows", "connections", "errors", "no_platform")),
+    T.StructField("run", T.StringType()),
+])
+
 HISTORY_ENRICHED = T.StructType(list(HISTORY.fields) + [T.StructField(c, T.StringType()) for c in ENRICH_COLUMNS])

@@ -10,12 +10,19 @@ an existing path.
 Before writing, rows are rebalanced on the partition columns so that each
 day is written by a few tasks of the advisory size instead of by every task
 of the preceding shuffle, which keeps the file count proportional to data.
+
+The table keeps a lasting log of its load runs in the folder ``_runs`` below
+it, which readers of the table skip: one record per run, never rewritten.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
 from wirestats.sources.tables import read_rollup_table
@@ -66,12 +73,43 @@ class LoadedTable:
         """Write a new table; fails if something already exists at the path."""
         self._writer(rows).mode("errorifexists").parquet(self.path)
 
-    def high_water_mark(self):
-        """Newest ``ts`` in the table (None for a missing or empty table)."""
+    def high_water_mark(self) -> dt.datetime | None:
+        """Newest ``ts`` in the table (None for a missing or empty table).
+
+        The names of the partitions tell the newest day, and only that day is
+        opened; days that were emptied are passed over."""
         df = self.read()
-        if df is None:
-            return None
-        return df.agg(F.max("ts")).first()[0]
+        files = df.inputFiles() if df is not None else []
+        days = {tuple(map(int, found.groups())) for found in map(_PARTITION.search, files) if found}
+        for year, month, day in sorted(days, reverse=True):
+            newest = df.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)).agg(F.max("ts")).first()[0]
+            if newest is not None:
+                return newest
+        return None
+
+    def record_run(self, run: str, start: dt.date | None, end: dt.date, counters: dict) -> None:
+        """Add a record of the load run called ``run``.  The first record of a run
+        stays, so repeating the run adds none."""
+        facts = {"start_day": start, "end_day": end, **counters}
+        values = [F.lit(None if facts.get(f.name) is None else str(facts[f.name])).cast(f.dataType).alias(f.name)
+                  for f in S.LOAD_RUN if f.name != "run"]
+        self.spark.range(0, 1, 1, 1).select(*values).write.mode("ignore").parquet(f"{self._log}/run={run}")
+
+    def runs(self) -> DataFrame:
+        """The records of all load runs."""
+        try:
+            return self.spark.read.schema(S.LOAD_RUN).parquet(self._log)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], S.LOAD_RUN)
+            raise
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_runs"
+
+
+_PARTITION = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
 
 
 def observed(rows: DataFrame, name: str = "load") -> tuple[DataFrame, Observation]:
@@ -84,5 +122,6 @@ def observed(rows: DataFrame, name: str = "load") -> tuple[DataFrame, Observatio
         F.coalesce(F.sum("c"), F.lit(0)).alias("connections"),
         F.count_if(status == "error").alias("errors"),
         F.count_if(status == "no_platform").alias("no_platform"),
+        F.max(F.col("ts").cast("date").cast("string")).alias("newest_day"),
     )
     return df, obs
