@@ -1,5 +1,6 @@
 """The physical plans keep the shape the jobs are designed for."""
 
+from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
 from wirestats.plans import json_jobs, loads, rollups
 from wirestats.session import fresh_dir
@@ -50,3 +51,14 @@ def test_stored_reports_are_pruned_by_day(spark, sf_small, capsys):
     assert "PartitionFilters: [isnotnull(day" in plan and "2024-03-10" in plan.split("PartitionFilters")[1].split("]")[0]
     flat = R.filter_time_range(Tables(spark, sf_small).reports, "2024-03-10", "2024-03-12").select("report_id").distinct()
     assert flat.join(days, "report_id", "left_anti").count() == 0
+
+
+def test_whole_reports_stay_in_place_when_days_are_picked(spark, sf_small, capsys):
+    t = Tables(spark, sf_small)
+    jobs = [L.rollup_on_days(t.reports, t.allowlist, L.missing_days(t.history)),
+            L.rollup_on_days(t.reports, t.allowlist, L.loaded_days(t.history)),
+            R.daily_rollup(L.late_reports(t.reports, t.history), t.allowlist),
+            L.full_dataset(t.reports, t.allowlist, t.history, "2024-04-01")]
+    for job in jobs:
+        # Rows without a place in files would be numbered and shuffled whole.
+        assert "monotonically_increasing_id" not in _plan(job, capsys)

@@ -201,16 +201,16 @@ def rollup_on_days(reports: DataFrame, allowlist: DataFrame, days: DataFrame) ->
     if bounds[0] is None:
         return reports.sparkSession.createDataFrame([], S.ROLLUP)
     lo, hi = bounds[0], bounds[1] + dt.timedelta(days=1)
-    in_span = R.filter_time_range(reports, lo, hi).withColumn("date", utc_date(F.col("rt")))
-    selected = in_span.join(broadcast_if_small(days.select("date")), on="date", how="left_semi").drop("date")
+    # Joined on an expression, rows keep their place in the files, which tells copies apart.
+    wanted = broadcast_if_small(days.select(F.col("date").alias("wanted")))
+    selected = R.filter_time_range(reports, lo, hi).join(wanted, utc_date(F.col("rt")) == F.col("wanted"), "left_semi")
     return R.daily_rollup(selected, allowlist)
 
 
 def late_reports(reports: DataFrame, history: DataFrame) -> DataFrame:
     """Reports for a loaded day that arrived after that day's last load."""
     days = broadcast_if_small(loaded_days(history).select("date", "last_loaded_at"))
-    dated = reports.where(F.col("rt").isNotNull()).withColumn("date", utc_date(F.col("rt")))
-    return (dated.join(days, on="date", how="inner")
+    return (reports.join(days, utc_date(F.col("rt")) == F.col("date"))
             .where(F.col("received_at") > F.col("last_loaded_at"))
             .drop("date", "last_loaded_at"))
 
@@ -315,8 +315,7 @@ def full_dataset(reports: DataFrame, allowlist: DataFrame, history: DataFrame, a
     arrived after their last load; days never loaded come from the reports.
     """
     days = broadcast_if_small(loaded_days(history).select("date", "last_loaded_at"))
-    dated = R.filter_time_range(reports, end=as_of).withColumn("date", utc_date(F.col("rt")))
-    unloaded = (dated.join(days, "date", "left")
+    unloaded = (R.filter_time_range(reports, end=as_of).join(days, utc_date(F.col("rt")) == F.col("date"), "left")
                 .where(F.col("last_loaded_at").isNull() | (F.col("received_at") > F.col("last_loaded_at")))
                 .drop("date", "last_loaded_at"))
     added = R.daily_rollup(unloaded, allowlist).select(*S.ROLLUP_COLUMNS)

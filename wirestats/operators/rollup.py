@@ -62,7 +62,10 @@ def distinct_reports(reports: DataFrame, max_repeated: int = 1_000_000) -> DataF
     rows = reports.select(*_fields(reports))
     try:
         placed = reports.select(*rows.columns, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"))
-    except AnalysisException:  # not from files
+    except AnalysisException as exc:
+        if not exc.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+        # The rows don't come from files.
         own = F.when(F.col("report_id").isNull(), F.monotonically_increasing_id())
         return (rows.select("report_id", own.alias("own"), F.struct(*rows.columns).alias("report"))
                 .groupBy("report_id", "own").agg(F.min("report").alias("report")).select("report.*"))
