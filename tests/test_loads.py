@@ -209,3 +209,17 @@ def test_full_dataset_matches_sql_and_reruns(spark, sf_mid):
     expected = duck(sf_mid, loads_sql.COMPLETE_DATASET)
     assert_same(loads.build_full_dataset(spark, sf_mid, target=target), expected)
     assert_same(loads.build_full_dataset(spark, sf_mid, target=target), expected)
+
+
+def test_change_feed_matches_sql(spark, sf_mid):
+    assert_same(loads.rollup_change_feed(spark, sf_mid), duck(sf_mid, loads_sql.TABLE_CHANGES))
+
+
+def test_changes_turn_one_table_into_the_other(spark, sf_small):
+    history = Tables(spark, sf_small).history.select(*S.ROLLUP_COLUMNS)
+    old, new = history.where("day < 20"), history.where("day > 10").unionByName(history.where("day = 12"))
+    changes = L.table_changes(old, new)
+    added = changes.where("change > 0").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("change").cast("int")))).select(*S.ROLLUP_COLUMNS)
+    removed = changes.where("change < 0").withColumn("k", F.explode(F.sequence(F.lit(1), -F.col("change").cast("int")))).select(*S.ROLLUP_COLUMNS)
+    assert _multiset(old.exceptAll(removed).unionByName(added)) == _multiset(new)
+    assert L.table_changes(new, new).count() == 0

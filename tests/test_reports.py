@@ -38,6 +38,7 @@ CASES = [
     (usage.group_active_streaks, usage_sql.ACTIVE_STREAKS),
     (usage.driver_version_lag, usage_sql.VERSIONS_BEHIND_NEWEST),
     (usage.driver_migrations, usage_sql.DRIVER_MOVES),
+    (usage.shareable_usage_table, usage_sql.SHAREABLE_USAGE),
     (quality.validate_reports, quality_sql.REPORT_VALIDITY),
     (quality.duplicate_reports, quality_sql.REPEATED_DELIVERIES),
     (quality.report_quality_daily, quality_sql.DAILY_QUALITY),

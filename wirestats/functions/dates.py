@@ -109,3 +109,9 @@ def ntz_to_instant(ts: Column) -> Column:
     operators that need a zoned type; built from its fields read as UTC."""
     return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
                             F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+
+
+def epoch_minutes(ts: Column) -> Column:
+    """Minutes of an NTZ time since the start of 1970, with fractions."""
+    seconds = F.date_part(F.lit("SECOND"), ts).cast("double")
+    return F.datediff(ts, date_lit("1970-01-01")) * 1440 + F.hour(ts) * 60 + F.minute(ts) + seconds / 60

@@ -308,6 +308,18 @@ def window_plan(reports: DataFrame, start, end, length_days: int = 2) -> DataFra
                     F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports")))
 
 
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one rollup table into another: every row that they hold a
+    different number of times, with ``change``, the copies to add (above 0) or to
+    remove (below 0).  NULLs are equal; columns beyond the rollup's are ignored.
+
+    Equal rows cancel out before the shuffle where one task reads both, and the
+    aggregate keeps one counter per distinct row."""
+    sides = [side.select(*S.ROLLUP_COLUMNS, F.lit(sign).cast("bigint").alias("copies")) for side, sign in ((old, -1), (new, 1))]
+    return (sides[0].unionByName(sides[1]).groupBy(*S.ROLLUP_COLUMNS).agg(F.sum("copies").alias("change"))
+            .where("change != 0"))
+
+
 def full_dataset(reports: DataFrame, allowlist: DataFrame, history: DataFrame, as_of) -> DataFrame:
     """Every connection before ``as_of`` exactly once, enriched.
 

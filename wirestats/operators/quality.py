@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirestats.functions.dates import utc_date
+from wirestats.functions.dates import epoch_minutes, utc_date
 from wirestats.functions.joins import broadcast_if_small
 from wirestats.operators.rollup import drop_accepted
+from wirestats.session import stored
 
 WELL_FORMED_GID = r"\A[0-9a-f]{24}\z"
 
@@ -123,3 +124,22 @@ def unknown_drivers(entries: DataFrame, allowlist: DataFrame) -> DataFrame:
         F.min("driver_name").alias("close_match"))
     return (stats.join(broadcast_if_small(norm), F.lower(F.trim(F.col("name"))) == F.col("key"), "left")
             .select("name", "entries", "connections", "groups", "close_match"))
+
+
+def group_clock_offsets(reports: DataFrame, least_minutes: int = 60, least_reports: int = 20) -> DataFrame:
+    """Groups whose clock is ``least_minutes`` or more ahead of true time, or
+    behind it (negative), with at least ``least_reports`` reports.
+
+    A clock that runs ahead makes reports seem to arrive early.  A group's
+    median delay between ``rt`` and ``received_at`` is compared with the median
+    of all groups, so late reports sway neither.  Each report counts once;
+    medians come from sketches that merge, so a large group is no burden.
+    """
+    delay = epoch_minutes(F.col("received_at")) - epoch_minutes(F.col("rt"))
+    groups = stored(reports.where(F.col("gid").isNotNull() & F.col("rt").isNotNull() & F.col("received_at").isNotNull())
+                    .select("report_id", "gid", delay.alias("delay")).distinct()
+                    .groupBy("gid").agg(F.count(F.lit(1)).alias("reports"), F.percentile_approx("delay", 0.5).alias("delay"))
+                    .where(F.col("reports") >= least_reports), "group-delays")
+    usual = groups.agg(F.percentile_approx("delay", 0.5)).first()[0]
+    offset = F.lit(usual).cast("double") - F.col("delay")
+    return groups.select("gid", "reports", offset.alias("offset_minutes")).where(F.abs("offset_minutes") >= least_minutes)

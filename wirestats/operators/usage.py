@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wirestats.functions.dates import parts_date, utc_date, week_start
 from wirestats.functions.joins import broadcast_if_small
+from wirestats.session import stored
+
 
 def _groups() -> Column:
     return F.count_distinct("gid").alias("groups")
@@ -428,3 +430,29 @@ def driver_version_lag(entries: DataFrame) -> DataFrame:
     return (current.join(ranked, on=["d", "dv"], how="inner")
             .select("gid", "d", F.col("dv").alias("current_dv"), "newest_dv",
                     (F.col("rank") - 1).cast("int").alias("versions_behind")))
+
+
+def shareable_usage(rollup: DataFrame, least_groups: int = 5) -> DataFrame:
+    """Connections per driver, driver version and server version without any row
+    that stands for fewer than ``least_groups`` groups.
+
+    Level 3 has all three keys.  Rows of its smaller cells are counted again
+    without the server version (level 2), what is still too small by driver alone
+    (level 1), and the rest is withheld, so each rollup row counts once at most.
+    Ids that differ in letter case are one group; rows without an id add
+    connections but no group.
+
+    Rows are first reduced to one per cell and group, which all levels share.
+    """
+    keys = ["d", "dv", "sv"]
+    left = stored(rollup.groupBy(*keys, F.lower("gid").alias("gid")).agg(F.sum("c").alias("c")), "usage-by-group")
+    levels = []
+    for level in (3, 2, 1):
+        own = keys[:level]
+        cells = stored(left.groupBy(*own).agg(F.count_distinct("gid").alias("groups"), F.sum("c").alias("connections")), "usage-cells")
+        shown, small = cells.where(F.col("groups") >= least_groups), cells.where(F.col("groups") < least_groups)
+        levels.append(shown.select(F.lit(level).alias("level"), *(F.col(k) if k in own else F.lit(None).cast("string").alias(k) for k in keys),
+                                   "groups", "connections"))
+        small = small.select(*(F.col(k).alias(f"small_{k}") for k in own))
+        left = left.join(small, [left[k].eqNullSafe(small[f"small_{k}"]) for k in own], "left_semi")
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])

@@ -15,11 +15,12 @@ from wirestats.operators import enrich as E
 from wirestats.operators import forecast as FC
 from wirestats.operators import segments as SG
 from wirestats.operators import similarity as SIM
+from wirestats.operators import summaries as SUM
 from wirestats.operators import usage as U
 from wirestats.operators.rollup import filter_time_range
 from wirestats.plans.inputs import Inputs
-from wirestats.plans.period import REPORT_END, REPORT_START
-from wirestats.session import stored
+from wirestats.plans.period import FIRST_WEEK, REPORT_END, REPORT_START
+from wirestats.session import scratch_dir, stored
 
 
 def server_version_changes(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -48,6 +49,18 @@ def approx_distinct_platforms(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.approx_distinct_platforms(Inputs(spark, tables_dir).entries(all_dates=True, copies=True))
 
 
+def period_usage_from_summaries(spark: SparkSession, tables_dir: str, first=FIRST_WEEK, weeks: int = 4,
+                                target: str | None = None) -> DataFrame:
+    """Active groups, returning groups and typical daily usage of each week from
+    ``first`` on, read from one small stored summary per day.
+
+    Days that the table of summaries at ``target`` lacks are added to it first."""
+    i = Inputs(spark, tables_dir)
+    path = target or scratch_dir(spark, "daily-summaries")
+    SUM.add_summaries(i.reports, i.allowlist, path)
+    return SUM.period_usage(SUM.read_summaries(spark, path), first, weeks)
+
+
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group pairs whose (driver, version, platform) sets have Jaccard >= 0.8,
     found exactly with a prefix-filtered set-similarity join."""

@@ -118,6 +118,13 @@ def import_rollup_documents(spark: SparkSession, tables_dir: str, documents: str
     return table.read_or_empty()
 
 
+def rollup_change_feed(spark: SparkSession, tables_dir: str, as_of=P.REPORT_END) -> DataFrame:
+    """Rows to add to and remove from copies of the loaded history so that they
+    equal the complete dataset as of a day."""
+    t = Tables(spark, tables_dir)
+    return L.table_changes(t.history, L.full_dataset(t.reports, t.allowlist, t.history, as_of))
+
+
 def load_audit(spark: SparkSession, tables_dir: str, start=P.REPORT_START, end=P.REPORT_END) -> DataFrame:
     """Rows, connections, parse errors and rows without platform per two-day
     load window of ``[start, end)``."""

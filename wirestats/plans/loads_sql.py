@@ -117,3 +117,10 @@ rollup AS (
 latest AS ({LATEST_LOAD_ROWS}),
 rows AS (SELECT {ROLLUP_OUT} FROM latest UNION ALL SELECT {ROLLUP_OUT} FROM rollup)
 """ + ENRICH_ROWS_CTE + f"SELECT {ENRICHED_OUT} FROM enriched"
+
+TABLE_CHANGES = f"""
+SELECT {ROLLUP_OUT}, CAST(sum(copies) AS BIGINT) AS change FROM (
+  SELECT {ROLLUP_OUT}, 1 AS copies FROM ({COMPLETE_DATASET})
+  UNION ALL SELECT {ROLLUP_OUT}, -1 FROM rollup_history
+) GROUP BY ALL HAVING sum(copies) <> 0
+"""

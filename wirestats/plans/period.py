@@ -7,6 +7,9 @@ jobs default to that month and can be given any other range.
 REPORT_START = "2024-03-01"
 REPORT_END = "2024-04-01"
 
+# The first Monday of the month.
+FIRST_WEEK = "2024-03-04"
+
 # The first scheduled daily load of the month: it loads the month's first day.
 FIRST_RUN = "2024-03-02"
 

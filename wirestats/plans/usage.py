@@ -12,6 +12,7 @@ from wirestats.operators import changes as C
 from wirestats.operators import enrich as E
 from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
+from wirestats.operators import templates as platform_texts
 from wirestats.operators import usage as U
 from wirestats.plans.inputs import Inputs
 from wirestats.plans.period import REPORT_END, REPORT_START
@@ -42,6 +43,16 @@ def sample_platform_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.sample_platform_strings(i.entries(all_dates=True, copies=True), i.allowlist)
 
 
+def platform_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The templates behind the platform strings of each driver without a parsing
+    rule, with counts and an example, to write rules from."""
+    i = Inputs(spark, tables_dir)
+    unruled = i.allowlist.where(F.col("rule").isNull()).select(F.col("driver_name").alias("d"))
+    strings = (i.entries(all_dates=True).where(F.col("p").isNotNull()).join(unruled, "d", "left_semi")
+               .groupBy("d", "p").agg(R.connections(F.col("count")).alias("connections")))
+    return platform_texts.platform_templates(strings)
+
+
 def driver_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections, entries, groups and reports per UTC day and driver."""
     return U.driver_daily_totals(Inputs(spark, tables_dir).entries(all_dates=True))
@@ -211,6 +222,12 @@ def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.history_drift(i.latest_history(), L.rollup_on_days(i.reports, i.allowlist, L.loaded_days(i.history)))
 
 
+def shareable_usage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month's driver usage without group ids and without rows that stand for
+    fewer than five groups."""
+    return U.shareable_usage(Inputs(spark, tables_dir).rollup())
+
+
 def driver_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers that groups abandoned since the loaded history, and those they
     took up instead in the report month."""

@@ -303,3 +303,17 @@ SELECT from_d, to_d, count(*) AS groups, CAST(sum(c) AS BIGINT) AS connections,
        (SELECT count(*) FROM dropped x WHERE x.from_d = dropped.from_d) AS dropped
 FROM dropped JOIN taken USING (gid) GROUP BY from_d, to_d
 """
+
+SHAREABLE_USAGE = MONTH_ROLLUP + """,
+cells3 AS (SELECT *, dense_rank() OVER (ORDER BY d, dv, sv) AS cell FROM (SELECT d, dv, sv, lower(gid) AS gid, c FROM r)),
+size3 AS (SELECT cell, count(DISTINCT gid) AS groups FROM cells3 GROUP BY cell),
+cells2 AS (SELECT c.*, dense_rank() OVER (ORDER BY d, dv) AS cell2 FROM cells3 c JOIN size3 USING (cell) WHERE groups < 5),
+size2 AS (SELECT cell2, count(DISTINCT gid) AS groups FROM cells2 GROUP BY cell2)
+SELECT 3 AS level, d, dv, sv, count(DISTINCT gid) AS groups, CAST(sum(c) AS BIGINT) AS connections
+FROM cells3 JOIN size3 USING (cell) WHERE groups >= 5 GROUP BY d, dv, sv
+UNION ALL
+SELECT 2, d, dv, NULL, count(DISTINCT gid), CAST(sum(c) AS BIGINT) FROM cells2 JOIN size2 USING (cell2) WHERE groups >= 5 GROUP BY d, dv
+UNION ALL
+SELECT 1, d, NULL, NULL, count(DISTINCT gid), CAST(sum(c) AS BIGINT) FROM cells2 JOIN size2 USING (cell2) WHERE groups < 5
+GROUP BY d HAVING count(DISTINCT gid) >= 5
+"""

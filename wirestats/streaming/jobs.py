@@ -3,8 +3,7 @@
 Repeated report ids are removed with streaming ``dropDuplicates`` on
 ``report_id``; its state lives in the checkpoint, so a copy is recognised
 however long after the original it arrives.  That state grows with the
-number of distinct reports; on a cluster, use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
+number of distinct reports, so every job keeps its state in RocksDB, on disk.
 
 Aggregating jobs do not keep their totals in state.  Each micro-batch writes
 partial totals of its new reports, and readers merge the partials with one
@@ -14,17 +13,23 @@ view out as a table compacts the partials when they pile up.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wirestats import schema as S
 from wirestats.functions.dates import ntz_to_instant
 from wirestats.operators import enrich as E
 from wirestats.operators import rollup as R
 from wirestats.sources import json_reports as J
+from wirestats.streaming.silence import SilenceWatch
 
 BATCH = "batch_id"
+#: Copies of a report arrive at most so much later than the first.
+COPY_DELAY = "10 days"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,8 +55,18 @@ def _write_batch(df: DataFrame, batch_id: int, output: str, partition_cols=()) -
 def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _started(writer, available_now)
+
+
+def _started(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start with state on disk instead of in memory; a query keeps the settings it starts with."""
+    conf = SparkSession.active().conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def ingest_lines(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -168,8 +183,7 @@ def watermarked_rollup(reports: DataFrame, allowlist: DataFrame, output: str, ch
     out = rolled.select(*S.ROLLUP_COLUMNS)
     writer = (out.writeStream.queryName("watermarked_daily_rollup").outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _started(writer, available_now)
 
 
 def _flatten_timed(reports: DataFrame) -> DataFrame:
@@ -183,6 +197,37 @@ def _flatten_timed(reports: DataFrame) -> DataFrame:
         F.col("e.raw.os.version").alias("osv"), F.col("e.raw.platform").alias("p"))
 
 
+def silent_groups(reports: DataFrame, output: str, checkpoint: str, silence: dt.timedelta = dt.timedelta(days=7),
+                  available_now: bool = True) -> StreamingQuery:
+    """One alert for each time a group stops reporting for ``silence``, as soon as
+    the stream as a whole has got that far.
+
+    Reports arrive in order of ``received_at``.  Per group the state holds one
+    time and one count, and a timer ends the wait, so nothing is scanned to find
+    who is missing.  A copy of a report changes nothing: within ``COPY_DELAY`` its
+    id is remembered, and after that the report is too old to be read.  Alerts
+    go through the file sink's log, so a restart neither loses nor repeats one.
+    """
+    # Event times run ahead by the delay that the watermark allows, so the
+    # watermark is the newest arrival itself.
+    arrival = ntz_to_instant(F.col("received_at"))
+    arrived = (reports.where(F.col("gid").isNotNull() & F.col("received_at").isNotNull())
+               .select("report_id", "gid", F.unix_micros(arrival).alias("received"), (arrival + F.expr(f"INTERVAL {COPY_DELAY}")).alias("event_time"))
+               .withWatermark("event_time", COPY_DELAY).dropDuplicatesWithinWatermark(["report_id"]))
+    alerts = arrived.groupBy("gid").transformWithStateInPandas(
+        SilenceWatch(int(silence.total_seconds() * 1_000_000)), "gid string, last long, silent long, reports long", "Append", "EventTime")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = alerts.select("gid", F.timestamp_add("MICROSECOND", "last", epoch).alias("last_received"),
+                         F.timestamp_add("MICROSECOND", "silent", epoch).alias("silent_at"), "reports")
+    writer = (rows.writeStream.queryName("silent_groups").outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", output))
+    return _started(writer, available_now)
+
+
+def read_silent_groups(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema("gid string, last_received timestamp_ntz, silent_at timestamp_ntz, reports bigint").parquet(output)
+
+
 def read_watermarked_rollup(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(S.ROLLUP).parquet(output).select(*S.ROLLUP_COLUMNS)
 

@@ -1,0 +1,55 @@
+"""The state that tells when a group stops reporting."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+
+class SilenceWatch(StatefulProcessor):
+    """Per group: the last arrival in microseconds, how many reports came until
+    then, and whether its silence was already told."""
+
+    def __init__(self, silence: int):
+        self.silence = silence
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "last long, reports long, told boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        times = np.sort(np.concatenate([part["received"].to_numpy(np.int64) for part in rows]))
+        last, reports, told = self.seen.get() if self.seen.exists() else (None, 0, True)
+        if last is not None:
+            self.handle.deleteTimer(self._timer(last))
+            times = np.append(last, np.maximum(times, last))
+        ends = np.flatnonzero(np.diff(times) >= self.silence)
+        counts = reports + ends + (last is None)
+        if told and len(ends) and last is not None and ends[0] == 0:
+            ends, counts = ends[1:], counts[1:]
+        told = bool(told and last is not None and times[-1] == last)
+        newest = int(times[-1])
+        self.seen.update((newest, reports + len(times) - (last is not None), told))
+        if not told:
+            self.handle.registerTimer(self._timer(newest))
+        yield self._alerts(key, times[ends], counts)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, reports, _ = self.seen.get()
+        self.seen.update((last, reports, True))
+        yield self._alerts(key, np.array([last]), np.array([reports]))
+
+    def close(self) -> None:
+        pass
+
+    def _timer(self, last: int) -> int:
+        """A timer goes off once the watermark has passed it, so it is set to the last
+        millisecond before the silence is long enough."""
+        return -(-(last + self.silence) // 1000) - 1
+
+    def _alerts(self, key, last: np.ndarray, reports: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"gid": key[0], "last": last.astype(np.int64), "silent": last.astype(np.int64) + self.silence,
+                             "reports": reports.astype(np.int64)})
