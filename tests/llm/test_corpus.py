@@ -125,14 +125,46 @@ def test_edited_benchmark_items_are_found(spark):
 
 def test_items_edited_throughout_are_found(spark):
     """Made-up items with edits so close together that few neighbouring words stay."""
-    items = [[f"item{k}word{n}" for n in range(size)] for k, size in enumerate([30, 30, 8])]
+    items = [[f"item{k}word{n}" for n in range(size)] for k, size in enumerate([30, 30, 20])]
     replaced = [f"new{n}" if n % 5 == 4 else word for n, word in enumerate(items[0])]
     added = [part for n, word in enumerate(items[1]) for part in ([word, f"more{n}"] if n % 2 else [word])]
-    short = [f"other{n}" if n % 3 == 2 else word for n, word in enumerate(items[2])]
+    short = [f"other{n}" if n % 4 == 3 else word for n, word in enumerate(items[2])]
     texts = [" ".join(words(20 + k, 50) + text + words(30 + k, 50)) for k, text in enumerate([replaced, added, short])]
     benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     found = {(row.doc_id, row.item_id): round(row.score * len(items[row.item_id])) for row in leaks.find_leaks(table(spark, texts), benchmark).collect()}
-    assert found == {(0, 0): 19, (1, 1): 16, (2, 2): 4}
+    assert found == {(0, 0): 19, (1, 1): 16, (2, 2): 11}
+
+
+def alignment(item, text):
+    """The best Smith-Waterman score: a match adds 1, any difference takes 1 away."""
+    best, above = 0, [0] * (len(text) + 1)
+    for word in item:
+        row = [0]
+        for k, other in enumerate(text):
+            row.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_leaks_match_alignments_of_all_pairs(spark):
+    # Made-up items of many lengths, copied with random edits into texts of the same few words.
+    random = np.random.default_rng(8)
+    items = [words(300 + k, size, 60) for k, size in enumerate([3, 4, 5, 7, 8, 9, 12, 16, 24, 40])]
+    texts = []
+    for k in range(120):
+        copy = [word if random.random() > 0.02 * (k % 12) else f"w{random.integers(60)}" for word in items[k % len(items)]]
+        texts.append(words(400 + k, 30, 60) + copy + words(600 + k, 30, 60))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): round(row.score * len(items[row.item_id]))
+             for row in leaks.find_leaks(table(spark, [" ".join(text) for text in texts]), benchmark).collect()}
+    scores = {(d, i): alignment(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {pair: score for pair, score in scores.items() if score >= max(len(items[pair[1]]) / 2, min(len(items[pair[1]]), 8))}
+
+
+def test_short_items_are_found_whole_only(spark):
+    benchmark = spark.createDataFrame([(1, "What is Python?"), (2, "what is the capital of France")], "item_id long, text string")
+    texts = ["I know what is wrong with my car", "so: what is python, then", "what is the capital of Spain", "Tell me, what is the capital of France?"]
+    assert {(row.doc_id, row.item_id) for row in leaks.find_leaks(table(spark, texts), benchmark).collect()} == {(1, 1), (3, 2)}
 
 
 def test_nearest_match_all_products(spark):

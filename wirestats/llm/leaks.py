@@ -25,6 +25,9 @@ SEED_WORDS = 2
 MIN_WORDS = 3
 #: The least alignment score: matching less differing words, as a share of the item's.
 MIN_SCORE = 0.5
+#: So many matching words, less differing ones, a passage has at least; of
+#: shorter items only whole copies count, for ordinary text shares parts of them.
+LEAST_WORDS = 8
 #: Items are sent to all tasks in parts of this many words at most; each part takes passes over the documents.
 PART_WORDS = 2_000_000
 SLICE_BYTES = 4 << 20
@@ -36,10 +39,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
     items that it repeats, at the best passage: bytes ``begin`` to ``end`` of the text.
 
     ``score`` is 1 for a whole copy.  Each differing, missing or added word
-    takes away one matching word.  Case and punctuation don't count.  Null
-    texts match nothing, nor do items of fewer than 3 words; equal items are
-    all reported.  A passage shares at least two neighbouring words with its
-    item, which any score above one word needs.  Extra columns are ignored.
+    takes away one matching word, and ``LEAST_WORDS`` must be left; an item with
+    fewer words is found in whole copies only.  Case and punctuation don't
+    count.  Null texts match nothing, nor do items of fewer than 3 words; equal
+    items are all reported.  Extra columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
@@ -118,8 +121,8 @@ class Items:
 
 
 def _most_edits(size: np.ndarray, min_score: float) -> np.ndarray:
-    """How many differences a passage may have that scores ``min_score`` of an item of ``size`` words."""
-    return size - np.ceil(min_score * size).astype(np.int64)
+    """How many differences a passage may have that counts as a copy of an item of ``size`` words."""
+    return size - np.maximum(np.ceil(min_score * size).astype(np.int64), np.minimum(size, LEAST_WORDS))
 
 
 def _whole_grams(starts: np.ndarray) -> np.ndarray:
@@ -187,7 +190,7 @@ def _match(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) ->
             low = np.maximum(hits.starts[text], low - edits)
             score, last = _align(items.words, items.starts[item], size, hits.words, low, high - low)
             end_word = low + last
-            good = np.flatnonzero(score >= min_score * size)
+            good = np.flatnonzero(score >= size - edits)
             # Of each document and item the best passage stays, the first of equals.
             good = good[np.lexsort((low[good], -score[good], item[good], text[good]))]
             pair = text[good] * len(items.ids) + item[good]
