@@ -3,7 +3,8 @@
 Repeated report ids are removed with streaming ``dropDuplicates`` on
 ``report_id``; its state lives in the checkpoint, so a copy is recognised
 however long after the original it arrives.  That state grows with the
-number of distinct reports, so every job keeps its state in RocksDB, on disk.
+number of distinct reports; on a cluster, use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
 
 Aggregating jobs do not keep their totals in state.  Each micro-batch writes
 partial totals of its new reports, and readers merge the partials with one
@@ -29,7 +30,11 @@ from wirestats.streaming.silence import SilenceWatch
 BATCH = "batch_id"
 #: Copies of a report arrive at most so much later than the first.
 COPY_DELAY = "10 days"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; a batch adds only its changes to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,15 +63,18 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now
     return _started(writer, available_now)
 
 
-def _started(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
-    """Start with state on disk instead of in memory; a query keeps the settings it starts with."""
+def _started(writer: DataStreamWriter, available_now: bool, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a query.  It keeps the ``settings`` it starts with, while the session goes back to its own."""
     conf = SparkSession.active().conf
-    before = conf.get(_STATE_STORE)
-    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    settings = settings or {}
+    before = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     finally:
-        conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def ingest_lines(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -198,7 +206,7 @@ def _flatten_timed(reports: DataFrame) -> DataFrame:
 
 
 def silent_groups(reports: DataFrame, output: str, checkpoint: str, silence: dt.timedelta = dt.timedelta(days=7),
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, partitions: int = 64) -> StreamingQuery:
     """One alert for each time a group stops reporting for ``silence``, as soon as
     the stream as a whole has got that far.
 
@@ -207,6 +215,7 @@ def silent_groups(reports: DataFrame, output: str, checkpoint: str, silence: dt.
     who is missing.  A copy of a report changes nothing: within ``COPY_DELAY`` its
     id is remembered, and after that the report is too old to be read.  Alerts
     go through the file sink's log, so a restart neither loses nor repeats one.
+    The state is on disk, in as many ``partitions`` as the first start says.
     """
     # Event times run ahead by the delay that the watermark allows, so the
     # watermark is the newest arrival itself.
@@ -221,7 +230,7 @@ def silent_groups(reports: DataFrame, output: str, checkpoint: str, silence: dt.
                          F.timestamp_add("MICROSECOND", "silent", epoch).alias("silent_at"), "reports")
     writer = (rows.writeStream.queryName("silent_groups").outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))
-    return _started(writer, available_now)
+    return _started(writer, available_now, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def read_silent_groups(spark: SparkSession, output: str) -> DataFrame:
