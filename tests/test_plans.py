@@ -2,7 +2,7 @@
 
 from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
-from wirestats.plans import json_jobs, loads, rollups
+from wirestats.plans import json_jobs, loads, rollups, usage
 from wirestats.session import fresh_dir
 from wirestats.sources.tables import Tables, read_reports
 
@@ -62,3 +62,9 @@ def test_whole_reports_stay_in_place_when_days_are_picked(spark, sf_small, capsy
     for job in jobs:
         # Rows without a place in files would be numbered and shuffled whole.
         assert "monotonically_increasing_id" not in _plan(job, capsys)
+
+
+def test_jobs_read_only_the_entry_fields_they_use(spark, sf_small, capsys):
+    plan = _plan(usage.driver_daily_totals(spark, sf_small), capsys)
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "entries" in line]
+    assert schemas and all("entries:array<struct<count:bigint,raw:struct<driver:struct<name:string>>>>" in line for line in schemas)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from wirestats import schema as S
@@ -89,24 +89,21 @@ def flatten_entries(reports: DataFrame) -> DataFrame:
     """One flat row per non-NULL element of ``entries``, with its position.
 
     NULL or empty arrays give no rows.  A NULL struct gives NULL fields.
-    ``received_at`` is carried when the input has it.
+    ``received_at`` and the fields of an entry are carried when the input has them.
     """
     arrival = ["received_at"] if "received_at" in reports.columns else []
     exploded = reports.select(
         "report_id", "rt", *arrival, "gid", F.col("mv").alias("sv"),
         F.posexplode("entries").alias("pos", "e"),
     ).where(F.col("e").isNotNull())
+    held = exploded.schema["e"].dataType
     return exploded.select(
         "report_id", F.col("pos").cast("int").alias("pos"), "rt", *arrival, "gid", "sv",
-        F.col("e.count").alias("count"),
-        F.col("e.raw.driver.name").alias("d"),
-        F.col("e.raw.driver.version").alias("dv"),
-        F.col("e.raw.os.type").alias("ostype"),
-        F.col("e.raw.os.name").alias("os"),
-        F.col("e.raw.os.architecture").alias("osa"),
-        F.col("e.raw.os.version").alias("osv"),
-        F.col("e.raw.platform").alias("p"),
-    )
+        *(F.col(f"e.{path}").alias(name) for name, path in S.ENTRY_FIELDS.items() if _holds(held, path.split("."))))
+
+
+def _holds(struct: StructType, path: list[str]) -> bool:
+    return path[0] in struct.fieldNames() and (len(path) == 1 or _holds(struct[path[0]].dataType, path[1:]))
 
 
 def accepted_names(allowlist: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def period_usage_from_summaries(spark: SparkSession, tables_dir: str, first=FIRS
     Days that the table of summaries at ``target`` lacks are added to it first."""
     i = Inputs(spark, tables_dir)
     path = target or scratch_dir(spark, "daily-summaries")
-    SUM.add_summaries(i.reports, i.allowlist, path)
+    SUM.add_summaries(i.reports_with("d", "count"), i.allowlist, path)
     return SUM.period_usage(SUM.read_summaries(spark, path), first, weeks)
 
 

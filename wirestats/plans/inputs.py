@@ -19,12 +19,13 @@ class Inputs(Tables):
         super().__init__(spark, tables_dir)
         self.start, self.end = start, end
 
-    def entries(self, all_dates: bool = False, copies: bool = False) -> DataFrame:
+    def entries(self, all_dates: bool = False, copies: bool = False, fields: tuple[str, ...] = tuple(S.ENTRY_FIELDS)) -> DataFrame:
         """Counted entries: accepted drivers, non-NULL rt, each report once, or
-        with ``copies`` as delivered, for results that copies can't change."""
+        with ``copies`` as delivered, for results that copies can't change.
+        Only the named ``fields`` of entries are read; ``d`` must be one."""
         dedupe = R.as_delivered if copies else R.distinct_reports
         period = (None, None) if all_dates else (self.start, self.end)
-        return R.counted_entries(self.reports, self.allowlist, *period, dedupe=dedupe)
+        return R.counted_entries(self.reports_with(*fields), self.allowlist, *period, dedupe=dedupe)
 
     def all_entries(self) -> DataFrame:
         """Every non-NULL entry of every report (each report once), any driver."""

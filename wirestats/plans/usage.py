@@ -27,7 +27,7 @@ def parse_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_string_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct platform strings per accepted driver with volumes and status."""
     i = Inputs(spark, tables_dir)
-    entries = i.entries(all_dates=True)
+    entries = i.entries(all_dates=True, fields=("d", "p", "count"))
     pairs = E.enrich(entries.where(F.col("p").isNotNull()).select("d", "p").distinct(), i.allowlist)
     return U.platform_string_catalog(entries, pairs)
 
@@ -40,7 +40,7 @@ def parse_error_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_platform_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform sample of up to 5 platform strings per driver without a rule."""
     i = Inputs(spark, tables_dir)
-    return U.sample_platform_strings(i.entries(all_dates=True, copies=True), i.allowlist)
+    return U.sample_platform_strings(i.entries(all_dates=True, copies=True, fields=("d", "p")), i.allowlist)
 
 
 def platform_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def platform_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rule, with counts and an example, to write rules from."""
     i = Inputs(spark, tables_dir)
     unruled = i.allowlist.where(F.col("rule").isNull()).select(F.col("driver_name").alias("d"))
-    strings = (i.entries(all_dates=True).where(F.col("p").isNotNull()).join(unruled, "d", "left_semi")
+    strings = (i.entries(all_dates=True, fields=("d", "p", "count")).where(F.col("p").isNotNull()).join(unruled, "d", "left_semi")
                .groupBy("d", "p").agg(R.connections(F.col("count")).alias("connections")))
     return platform_texts.platform_templates(strings)
 
 
 def driver_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections, entries, groups and reports per UTC day and driver."""
-    return U.driver_daily_totals(Inputs(spark, tables_dir).entries(all_dates=True))
+    return U.driver_daily_totals(Inputs(spark, tables_dir).entries(all_dates=True, fields=("d", "count")))
 
 
 def driver_version_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def new_groups_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups seen for the first time each day, across the loaded history and the new
     reports."""
     i = Inputs(spark, tables_dir)
-    return U.new_groups_per_day(i.history, i.entries(all_dates=True, copies=True))
+    return U.new_groups_per_day(i.history, i.entries(all_dates=True, copies=True, fields=("d",)))
 
 
 def group_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def driver_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers that groups abandoned since the loaded history, and those they
     took up instead in the report month."""
     i = Inputs(spark, tables_dir)
-    month = i.entries().groupBy("gid", "d").agg(R.connections(F.col("count")).alias("c"))
+    month = i.entries(fields=("d", "count")).groupBy("gid", "d").agg(R.connections(F.col("count")).alias("c"))
     return C.driver_migrations(i.history, month)
 
 

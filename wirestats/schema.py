@@ -37,6 +37,30 @@ REPORT = T.StructType([
     T.StructField("entries", ENTRIES),
 ])
 
+# Where each field of a flat entry lies in an element of ``entries``.
+ENTRY_FIELDS = {
+    "count": "count", "d": "raw.driver.name", "dv": "raw.driver.version", "ostype": "raw.os.type", "os": "raw.os.name",
+    "osa": "raw.os.architecture", "osv": "raw.os.version", "p": "raw.platform",
+}
+
+
+def reports_with(*fields: str) -> T.StructType:
+    """The schema of reports whose entries have only these of ``ENTRY_FIELDS``.
+
+    Parquet files read with it give no other leaf of the entries.  Spark prunes
+    nested leaves on its own only where a single one is used."""
+    def pruned(struct: T.StructType, paths: list[list[str]]) -> T.StructType:
+        below = {}
+        for first, *rest in paths:
+            below.setdefault(first, []).append(rest)
+        return T.StructType([
+            T.StructField(f.name, pruned(f.dataType, below[f.name]) if isinstance(f.dataType, T.StructType) else f.dataType)
+            for f in struct if f.name in below])
+
+    entry = pruned(ENTRY, [ENTRY_FIELDS[field].split(".") for field in fields])
+    return T.StructType([T.StructField("entries", T.ArrayType(entry)) if f.name == "entries" else f for f in REPORT])
+
+
 # One line of a landed JSON export file.
 REPORT_LINE = T.StructType([
     T.StructField("line_id", T.LongType()),

@@ -16,13 +16,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
+def read_reports(spark: SparkSession, path: str, schema=S.REPORT) -> DataFrame:
     """Raw handshake reports (nested entries), as delivered, copies included.
 
     If the table is partitioned by ``day``, the UTC date of ``rt``, that column
     comes too, and time filters open only the days they need.
     """
-    return spark.read.schema(S.REPORT).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,6 +66,10 @@ class Tables:
     def reports(self) -> DataFrame:
         return read_reports(self.spark, self.path("handshake_reports"))
 
+    def reports_with(self, *fields: str) -> DataFrame:
+        """The reports with only these fields of their entries (see ``schema.ENTRY_FIELDS``)."""
+        return read_reports(self.spark, self.path("handshake_reports"), S.reports_with(*fields))
+
     @property
     def report_lines(self) -> DataFrame:
         return read_report_lines(self.spark, self.path("report_json"))
