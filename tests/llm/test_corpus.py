@@ -227,7 +227,27 @@ def test_tagger_learns_from_whole_texts(spark, monkeypatch):
     text = "year 1999 " * 2000 + "name@mail.example.com"  # a made-up address
     personal_data.learn(table(spark, [text]))
     personal_data.learn(table(spark, [text]), text_windows=5)
-    assert [len(tags) for tags in learned] == [64, 5] and all((tags == 1).any() for tags in learned)
+    # One window of each text holds the address and stands in many variants; the others come as they are.
+    assert [len(tags) - personal_data.VARIANTS for tags in learned] == [63, 4] and all((tags == 1).any() for tags in learned)
+
+
+def test_tagger_finds_other_ways_of_writing(spark, data_root):
+    """Spans of documents kept apart, as they are and rewritten, in their own surroundings."""
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    tagger = personal_data.learn(documents.where("doc_id % 2 = 0"))
+    held_out = [row.text for row in documents.where("doc_id % 2 = 1 AND text RLIKE '[0-9@]'").orderBy("doc_id").limit(600).collect()]
+    random = np.random.default_rng(1)
+    for rewrite, least in ((lambda kind, span: span, 0.9), (lambda kind, span: personal_data.altered(kind, span, random), 0.8)):
+        texts, wanted = [], []
+        for text in held_out:
+            for start, kind, end in personal_data.rule_spans(text)[:1]:
+                before, written = text[max(0, start - 300):start], rewrite(kind, text[start:end])
+                texts.append(before + written + text[end:end + 300])
+                wanted.append((len(before), kind, len(before) + len(written)))
+        found = personal_data.added_spans(texts, tagger)
+        assert sum(span in spans for span, spans in zip(wanted, found)) >= least * len(wanted) > 50
+    clean = [text for text in held_out if not personal_data.rule_spans(text)]
+    assert sum(map(len, personal_data.added_spans(clean, tagger))) <= 0.02 * len(clean)
 
 
 class DigitTagger:

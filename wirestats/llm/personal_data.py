@@ -25,8 +25,10 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 800
 #: And from this many windows of each at most, so that no long text outweighs the others.
 TEXT_WINDOWS = 64
+#: Windows with spans that training makes, and those without that it takes at most.
+VARIANTS = 6_000
 #: The least probability, on average over its characters, of a span that the tagger adds.
-SURE = 0.9
+SURE = 0.6
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -72,7 +74,8 @@ def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, text_windows:
     rows = (documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("doc_id").alias("order"))
             .orderBy("order", "doc_id").limit(sample_texts).collect())
     texts = documents.where(F.col("doc_id").isin([row.doc_id for row in rows])).select("doc_id", "text").orderBy("doc_id")
-    inputs, labels = [], []
+    random = np.random.default_rng(5)
+    inputs, labels, spans = [], [], []
     for row in texts.toLocalIterator():
         starts = _windows(row.text)
         starts = starts[np.linspace(0, len(starts) - 1, min(len(starts), text_windows)).astype(np.int64)]
@@ -80,6 +83,7 @@ def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, text_windows:
         for start, kind, end in rule_spans(row.text):
             tags[start:end] = 2 * kind + 2
             tags[start] = 2 * kind + 1
+            spans.append((kind, row.text[max(0, start - WINDOW):start], row.text[start:end], row.text[end:end + WINDOW]))
         for start in starts:
             window = tags[start:start + WINDOW].copy()
             if window[0] and window[0] % 2 == 0:  # a span cut by the window begins there
@@ -88,11 +92,54 @@ def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, text_windows:
         inputs.append(_cut(row.text, starts))
     if not labels:
         return None
+    inputs, labels = np.concatenate(inputs), np.stack(labels)
     tagger = Tagger(len(KINDS))
-    tagger.fit(np.concatenate(inputs), np.stack(labels))
+    if spans:
+        # As many windows with spans as without; of each kind equally many, most in other forms than the rules know.
+        plain = np.flatnonzero(~labels.any(axis=1))
+        plain = random.choice(plain, min(len(plain), VARIANTS)) if len(plain) else plain
+        kinds = [[span for span in spans if span[0] == kind] for kind in range(len(KINDS))]
+        kinds = [own for own in kinds if own]
+        made = [_variant(*own[random.integers(len(own))], random) for own in kinds for _ in range(VARIANTS // len(kinds))]
+        inputs = np.concatenate([inputs[plain], np.stack([window for window, _ in made])])
+        labels = np.concatenate([labels[plain], np.stack([tags for _, tags in made])])
+    tagger.fit(inputs, labels)
     return tagger
 
 
+def _variant(kind: int, before: str, span: str, after: str, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A window with the span somewhere in it, in most cases written in another way, and its tags."""
+    written = altered(kind, span, random) if random.random() < 0.6 else span
+    begin = int(random.integers(0, max(1, WINDOW - len(written))))
+    before = before[len(before) - begin:] if begin <= len(before) else before
+    text = (before + written + after)[:WINDOW]
+    tags = np.zeros(WINDOW, np.int64)
+    tags[len(before):len(before) + len(written)] = 2 * kind + 2
+    tags[len(before)] = 2 * kind + 1
+    return np.pad(classes(text), (0, WINDOW - len(text))), tags
+
+
+def altered(kind: int, span: str, random: np.random.Generator) -> str:
+    """The span as people also write it: with spaces around @ and dots, with other
+    marks between groups of digits, or without the plus sign of a phone number."""
+    def one_of(*choices: str) -> str:
+        return choices[random.integers(len(choices))]
+
+    if KINDS[kind] == "email":
+        return span.replace("@", one_of("@", "@", " @ ", "@ ", " @")).replace(".", one_of(".", ".", ".", " . "))
+    if KINDS[kind] == "ip":
+        return span.replace(".", one_of(".", ".", ". ", " . ", ",", "-"))
+    digits = re.sub("[^0-9]", "", span)
+    mark = one_of(" ", "-", ".", "/", "")
+    if KINDS[kind] == "card":
+        return mark.join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    if random.random() < 0.3:
+        return span
+    cuts = [0, *sorted(random.choice(np.arange(2, len(digits) - 2), 2, replace=False)), len(digits)]
+    first, *others = (digits[a:b] for a, b in zip(cuts, cuts[1:]))
+    return one_of("+", "", "00", "0") + one_of(first, f"({first})") + mark + one_of(mark, " ", "-").join(others)
+
+
 def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` of every document.
 
@@ -106,7 +153,7 @@ def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
         for batch in in_slices(batches):
             texts = [text if text and _HINT.search(text) else "" for text in batch.column(1).to_pylist()]
             base = [rule_spans(text) for text in texts]
-            added = tagged_spans(texts, shared.value) if shared.value else [[] for _ in texts]
+            added = added_spans(texts, shared.value) if shared.value else [[] for _ in texts]
             counts = [[sum(kind == k for _, kind, _ in spans) for spans in base] for k in range(len(KINDS))]
             digests = [sha256(_written(spans).encode()).hexdigest() for spans in base]
             every = [_written(sorted(own + [x for x in more if not any(_meet(x, y) for y in own)])) for own, more in zip(base, added)]
@@ -153,6 +200,21 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return [_surest(spans) for spans in found]
 
 
+def added_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    """The tagger's spans that have the parts their kind needs, however they are written."""
+    return [[span for span in spans if _plausible(span[1], text[span[0]:span[2]])]
+            for text, spans in zip(texts, tagged_spans(texts, tagger))]
+
+
+def _plausible(kind: int, span: str) -> bool:
+    numbers = re.findall("[0-9]+", span)
+    if KINDS[kind] == "email":
+        return span.count("@") == 1 and "." in span[span.index("@"):]
+    if KINDS[kind] == "ip":
+        return len(numbers) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in numbers)
+    return _is_card("".join(numbers)) if KINDS[kind] == "card" else 10 <= len("".join(numbers)) <= 15
+
+
 def _surest(spans: list[tuple[float, Span]]) -> list[Span]:
     kept: list[Span] = []
     for _, span in sorted(spans):

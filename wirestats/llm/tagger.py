@@ -51,7 +51,7 @@ class Tagger:
         for tag in range(2, self.tags, 2):
             self.barred[[tag - 1, tag], tag] = 0
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.01) -> None:
+    def fit(self, windows: np.ndarray, tags: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.01) -> None:
         """Maximise the likelihood of ``tags`` by Adam over random batches."""
         random = np.random.default_rng(11)
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
