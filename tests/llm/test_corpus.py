@@ -58,6 +58,25 @@ def test_near_copies_match_all_pairs(spark, copies):
     assert found == similar_groups(copies)
 
 
+def test_documents_just_outside_a_large_group_are_compared_with_few_of_it(spark, monkeypatch):
+    base = words(3, 120, 10_000)
+    texts = [" ".join(base)]
+
+    def edited(places, author):
+        return " ".join(f"{author}-{place}" if place in places else word for place, word in enumerate(base))
+
+    random = np.random.default_rng(0)
+    for k in range(330):  # two edits leave a copy similar to the base, three don't
+        texts.append(edited(set((5 + 10 * random.permutation(11)[:2 + k % 11 // 10]).tolist()), f"made{k}"))
+    texts += [edited({15, 45}, "joint"), edited({15, 45, 75}, "joint"), edited({15, 45, 75, 105}, "joint")]
+    compared, compare = [], near_copies._compared
+    monkeypatch.setattr(near_copies, "_compared", lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    found = {row[0]: tuple(row[1:]) for row in near_copies.group_near_copies(table(spark, texts)).collect()}
+    assert found == similar_groups(texts)
+    assert found[333][1] == 0  # over two documents that share edits with it
+    assert sum(compared) < 3 * len(texts)  # there are 30 * 300 pairs of a copy inside and one outside
+
+
 def test_near_copies_of_no_documents(spark, copies):
     assert near_copies.group_near_copies(table(spark, copies).where("false")).count() == 0
 

@@ -8,17 +8,21 @@ indexed.  Candidates are verified on their whole sets.
 
 Equal sets count once, and documents are first linked to one central document
 of each index entry; only pairs that this leaves in different groups are then
-compared, so a large group of copies never becomes all its pairs.
+compared, so a large group of copies never becomes all its pairs.  How both
+documents of such a pair differ from the centre bounds what they share, which
+rules out nearly all pairs of a large group and a document just outside it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirestats.functions.joins import broadcast_if_small
@@ -37,6 +41,8 @@ CLASSES = 32
 #: Sets of up to PAIRED_TO shingles index single frequent shingles, those from
 #: PAIRED_FROM pairs; similar sets always have one way in common.
 PAIRED_FROM, PAIRED_TO = 51, 64
+#: Bits that say by which shingles a document and its centre differ; a multiple of 64.
+EDIT_BITS = 512
 SLICE_BYTES = 1 << 20
 #: Document ids up to this many are sent to all tasks instead of joined by a shuffle.
 MAX_IDS = 2_000_000
@@ -64,9 +70,10 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     near_centre = stored(shared.where((F.col("doc_id") != F.col("centre")) & (
         5 * F.least("n_shingles", "centre_shingles") >= 4 * F.greatest("n_shingles", "centre_shingles"))).select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), "near-centre")
-    links = stored(_verified(near_centre, texts), "near-links")
-    between = _between_groups(shared, components(links)).join(near_centre, ["a", "b"], "left_anti")
-    more = _verified(stored(between, "between-groups"), texts)
+    to_centre = stored(_compared(near_centre, texts), "near-links")
+    links = to_centre.where("similar").select("a", "b")
+    between = _between_groups(shared, to_centre, components(links)).join(near_centre, ["a", "b"], "left_anti")
+    more = _compared(stored(between, "between-groups"), texts).where("similar").select("a", "b")
     groups = components(links.unionByName(more)).withColumnRenamed("node", "leader")
     joined = leaders.join(groups, "leader", "left").select(
         *same_set, F.coalesce("component", "leader").alias("component_id"))
@@ -78,9 +85,9 @@ _INDEX = "doc_id long, n_shingles long, n_frequent long, set_hash long, set_chec
 _SHARED = "signature long, doc_id long, n_shingles long, n_frequent long, centre long, centre_shingles long"
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _between_groups(shared: DataFrame, to_centre: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that share an index entry, may be similar and are in different groups."""
-    placed = (shared.drop("centre", "centre_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
@@ -88,12 +95,15 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     size, often = F.col("n_shingles"), F.col("n_frequent")
     # Rare shingles that the index holds, and the others of the set.
     indexed = F.least(size - often, size - F.floor((4 * size + 4) / 5) + 1)
-    placed = placed.select("signature", "doc_id", "component", size, often, (size - indexed).alias("rest"))
+    placed = placed.select("signature", "doc_id", "component", size, often, (size - indexed).alias("rest"), "centre_shingles",
+                           F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    placed = placed.join(to_centre.select("a", "b", "common", "edits"), ["a", "b"], "left").drop("a", "b")
     a, b = placed.alias("a"), placed.alias("b")
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
     met = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component"))
                  & (9 * F.when(F.col("a.signature") % 2 == 0, F.least("a.n_shingles", "b.n_shingles"))
-                    .otherwise(F.least("a.n_frequent", "b.n_frequent")) >= 4 * total))
+                    .otherwise(F.least("a.n_frequent", "b.n_frequent")) >= 4 * total)
+                 & F.coalesce(9 * _most_in_common() >= 4 * total, F.lit(True)))
     # Of all they share, similar sets share enough rare shingles here, or without any enough frequent ones.
     pairs = met.groupBy(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).agg(
         F.sum(F.when(F.col("a.signature") % 2 == 0, 1).otherwise(0)).alias("rare"), F.max(total).alias("total"),
@@ -102,25 +112,52 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(9 * most >= 4 * F.col("total")).select("a", "b")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar."""
+def _most_in_common() -> Column:
+    """How many shingles ``a`` and ``b`` share at most, by what each shares with their centre.
+
+    A shingle of both is one of the centre that neither lacks, or one that both
+    add.  So they share what is left of the centre after the edits of both, and
+    one more for each edit in common.  An edit whose bit the other side lacks
+    isn't common.  Null if either wasn't compared with the centre.
+    """
+    def common_edits(one: str, other: str) -> Column:
+        edits = F.col(f"{one}.n_shingles") + F.col(f"{one}.centre_shingles") - 2 * F.col(f"{one}.common")
+        own = [F.bit_count(F.get(f"{one}.edits", F.lit(k)).bitwiseAND(F.bitwise_not(F.get(f"{other}.edits", F.lit(k)))))
+               for k in range(EDIT_BITS // 64)]
+        return edits - reduce(add, own)
+
+    # least() skips nulls, but both sides are null together.
+    return (F.col("a.common") + F.col("b.common") - F.col("a.centre_shingles")
+            + F.least(common_edits("a", "b"), common_edits("b", "a")))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, similar, common, edits`` of the pairs ``a, b``: whether their whole
+    sets are similar, how many shingles they share, and bits of the others."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(broadcast_if_small(ids, MAX_IDS), "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
+            shared, sizes, edits = [], [], []
             for left, right in zip(batch.column(2), batch.column(3)):
                 left, right = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([left, right]))
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(9 * common >= 4 * len(both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+                twice = both[1:] == both[:-1]
+                shared.append(int(twice.sum()))
+                sizes.append(len(both))
+                bits = np.zeros(EDIT_BITS, bool)
+                bits[both[~(np.append(twice, False) | np.append(False, twice))] % np.uint64(EDIT_BITS)] = True
+                edits.append(np.packbits(bits).view(np.int64))
+            common = np.array(shared, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(9 * common >= 4 * np.array(sizes, np.int64)), pa.array(common),
+                 pa.array(edits, pa.list_(pa.int64()))], names=["a", "b", "similar", "common", "edits"])
 
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, similar boolean, common long, edits array<long>"))
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
