@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -50,3 +51,18 @@ def test_round_trip(spark, path):
     assert {row.doc_id: row.text for row in decoded.collect()} == {
         k: (text or "").replace("▁", " ") for k, text in enumerate(TEXTS)}
     assert pieces.round_trip_digests(documents, model).where("n_tokens = 2").count() == 2
+
+
+def test_digests_equal_the_library(spark, path):
+    documents = spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
+    model, library = pieces.load_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    spans = {row.doc_id: [*zip(row.begins, row.ends)] for row in pieces.encode(documents, model).collect()}
+
+    def digest(numbers):
+        return sha256(np.array(numbers, "<u4").tobytes()).hexdigest()
+
+    for row in pieces.round_trip_digests(documents, model).collect():
+        ids = library.encode(TEXTS[row.doc_id] or "", add_bos=True, add_eos=True)
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(ids))
+        assert row.decoded_sha256 == sha256(library.decode(ids).encode()).hexdigest()
+        assert row.spans_sha256 == digest(spans[row.doc_id])

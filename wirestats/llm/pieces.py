@@ -69,26 +69,31 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def round_trip_digests(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every text encoded with
-    begin and end ids and decoded again: digests of the ids as little-endian
-    32-bit integers and of the decoded text.  A null text is empty."""
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, spans_sha256`` of every text
+    encoded with begin and end ids and decoded again: digests of the ids as
+    little-endian 32-bit integers, of the decoded text, and of the source bytes
+    of each piece, its begin and then its end as such integers.  Begin and end
+    ids have no span.  A null text is empty."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            counts, ids_digests, text_digests = [], [], []
+            counts, ids_digests, text_digests, span_digests = [], [], [], []
             for text in batch.column(1).to_pylist():
-                ids = shared.value.encode(text or "", begin_and_end=True)
+                pieces, begins, ends = shared.value.encode_with_spans(text or "")
+                ids = shared.value.begin + pieces.astype("<u4").tobytes() + shared.value.end
                 counts.append(len(ids) // 4)
                 ids_digests.append(sha256(ids).hexdigest())
                 text_digests.append(sha256(shared.value.decode(np.frombuffer(ids, "<u4")).encode()).hexdigest())
+                span_digests.append(sha256(np.column_stack([begins, ends]).astype("<u4").tobytes()).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column(0), pa.array(counts, pa.int64()),
+                 *(pa.array(digests, pa.string()) for digests in (ids_digests, text_digests, span_digests))],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
         shared.value.words.clear()  # the worker goes on to other work
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string")
 
 
 class PieceModel:
@@ -121,14 +126,12 @@ class PieceModel:
     def __reduce__(self):
         return PieceModel, (self.serialized,)
 
-    def encode(self, text: str, begin_and_end: bool = False) -> bytes:
+    def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
         plain = not self.character_map.rules and not self.trims and self.prefix and self.by_word
         if plain and text and MARK not in text and "  " not in text and text[0] != " " and text[-1] != " ":
-            ids = self._merge(text.split(" "))
-        else:
-            ids = self._merge_normalised(self.normalise(text)[0])
-        return self.begin + ids + self.end if begin_and_end else ids
+            return self._merge(text.split(" "))
+        return self._merge_normalised(self.normalise(text)[0])
 
     def encode_with_spans(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the source byte span of each."""
