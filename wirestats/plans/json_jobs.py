@@ -68,7 +68,8 @@ def store_reports_by_day(spark: SparkSession, tables_dir: str, target: str | Non
     ``target`` holds the folders ``reports`` and ``quarantine``."""
     t = Tables(spark, tables_dir)
     folder = target or scratch_dir(spark, "reports_by_day")
-    parsed = stored(J.parse_lines(t.report_lines), "parsed-lines")
+    unread = F.when(~F.col("accepted"), F.col("body"))
+    parsed = stored(J.parse_lines(t.report_lines).withColumn("body", unread), "parsed-lines")
     store_reports(t.reports, parsed, f"{folder}/reports")
     quarantine(parsed, f"{folder}/quarantine")
     return read_store(spark, f"{folder}/reports")

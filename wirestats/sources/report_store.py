@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from wirestats import schema as S
 from wirestats.functions.dates import utc_date
 from wirestats.operators.rollup import distinct_reports
+from wirestats.session import settings
 from wirestats.sources.json_reports import first_exports, quarantined_lines
 
 
@@ -26,6 +27,16 @@ def read_store(spark: SparkSession, path: str, schema=S.STORED_REPORT) -> DataFr
         raise
 
 
+def write_days(reports: DataFrame, path: str) -> None:
+    """Add reports to a table partitioned by ``day``.
+
+    Whole reports are neither shuffled nor sorted: each task writes the days that it
+    has side by side.  Row groups are small, so that many tasks can read a large day.
+    """
+    with settings(reports.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "64", "parquet.block.size": str(8 << 20)}):
+        reports.write.mode("append").partitionBy("day").parquet(path)
+
+
 def store_reports(reports: DataFrame, parsed_lines: DataFrame, path: str) -> None:
     """Add the reports that the table at ``path`` lacks.
 
@@ -44,7 +55,7 @@ def store_reports(reports: DataFrame, parsed_lines: DataFrame, path: str) -> Non
     own_line = F.when(F.col("report_id").isNull(), F.col("line_id"))
     new = both.join(stored, F.col("report_id").eqNullSafe(F.col("stored_id"))
                     & own_line.eqNullSafe(F.col("stored_line")), "left_anti")
-    new.hint("rebalance", "day").sortWithinPartitions("day", "rt").write.mode("append").partitionBy("day").parquet(path)
+    write_days(new, path)
 
 
 def quarantine(parsed_lines: DataFrame, path: str) -> None:
