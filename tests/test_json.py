@@ -5,8 +5,9 @@ from collections import Counter
 from tests.compare import assert_same, duck
 from wirestats.operators.json_quality import KNOWN_PATHS, key_paths
 from wirestats.plans import json_jobs, json_jobs_sql
-from wirestats.session import fresh_dir
+from wirestats.session import fresh_dir, settings
 from wirestats.sources import json_reports as J
+from wirestats.sources.report_store import write_days
 from wirestats.sources.tables import Tables
 
 
@@ -113,3 +114,14 @@ def test_stored_reports_match_sql_and_reruns(spark, sf_small, odd_dir):
         for _ in range(2):
             assert_same(json_jobs.store_reports_by_day(spark, tables, target=target), expected)
             assert spark.read.parquet(f"{target}/quarantine").count() == unreadable
+
+
+def test_stored_reports_stay_with_the_task_that_reads_them(spark):
+    source, target = fresh_dir(spark, "two-files"), fresh_dir(spark, "days")
+    days = spark.range(0, 60, 1, 2).selectExpr("id", "date_add(date'2024-03-01', cast(id % 3 AS int)) AS day")
+    days.write.parquet(source)
+    with settings(spark, {"spark.sql.files.openCostInBytes": str(128 << 20)}):  # a task for each file
+        write_days(spark.read.parquet(source), target)
+    written = spark.read.parquet(target)
+    assert sorted(map(tuple, written.select("id", "day").collect())) == sorted(map(tuple, days.collect()))
+    assert len(written.inputFiles()) == 2 * 3
