@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.test_edge_cases import entry, report
 from wirestats import schema as S
 from wirestats.operators import loads as L
 from wirestats.plans import loads
-from wirestats.session import fresh_dir
+from wirestats.session import fresh_dir, settings
 from wirestats.sources.loaded_table import LoadedTable
 from wirestats.sources.tables import Tables
 
@@ -48,6 +49,22 @@ def test_each_run_is_recorded_with_what_it_missed(spark, tables):
     assert LoadedTable(spark, target).read().count() == size == 3
 
 
+def test_a_large_day_is_read_and_written_by_several_tasks(spark, monkeypatch):
+    folder = fresh_dir(spark, "test-large-day")
+    made_up = [report(f"r{k}", day(1), [entry(k)], gid=f"g{k}") for k in range(2000)]
+    spark.createDataFrame(made_up, S.REPORT).write.parquet(folder)
+    reports = spark.read.schema(S.REPORT).parquet(folder)
+    monkeypatch.setattr(loads, "ROW_GROUP_BYTES", 1024)
+    stored = loads.reports_by_day(reports)
+    files = [pq.ParquetFile(path.removeprefix("file://").removeprefix("file:")) for path in stored.inputFiles()]
+    assert stored.count() == 2000 and all(file.num_row_groups > 1 for file in files if file.metadata.num_rows > 500)
+    table = LoadedTable(spark, fresh_dir(spark, "test-large-day"))
+    allowlist = spark.createDataFrame([("nodejs", "node")], S.ALLOWLIST)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        table.append(L.enriched_rows(reports, allowlist, "2024-03-01", "2024-03-02"))
+    assert table.read().count() == 2000 and len(table.read().inputFiles()) > 1
+
+
 def test_every_load_leaves_a_record(spark, sf_small):
     t, table = Tables(spark, sf_small), LoadedTable(spark, fresh_dir(spark, "test-records"))
     assert table.runs().count() == 0

@@ -20,12 +20,16 @@ from wirestats.operators import loads as L
 from wirestats.operators import rollup as R
 from wirestats.operators.enrich import enrich
 from wirestats.plans import period as P
-from wirestats.session import scratch_dir, stored
+from wirestats.session import scratch_dir
 from wirestats.sources.loaded_table import LoadedTable
 from wirestats.sources.rollup_documents import read_documents, write_documents
 from wirestats.sources.tables import Tables
 
 
+#: Size of the row groups in files that one task writes and several read.
+ROW_GROUP_BYTES = 4 << 20
+
+
 def _target(spark: SparkSession, target: str | None, name: str, schema=S.ENRICHED) -> LoadedTable:
     return LoadedTable(spark, target or scratch_dir(spark, name), schema)
 
@@ -73,6 +77,17 @@ def incremental_load(spark: SparkSession, tables_dir: str, as_of=P.REPORT_END,
     return L.rows_in_days(table.read_or_empty(), start, end)
 
 
+def reports_by_day(reports: DataFrame) -> DataFrame:
+    """Each report once, stored in folders by ``day``, the UTC date of ``rt``.
+
+    A load of one day reads one folder, often a single file.  Its row groups are
+    small, so that several tasks can read it."""
+    spark, path = reports.sparkSession, scratch_dir(reports.sparkSession, "reports-by-day")
+    rows = R.distinct_reports(reports).withColumn("day", utc_date(F.col("rt"))).hint("rebalance", "day")
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def load_run_log(spark: SparkSession, tables_dir: str, first=P.FIRST_RUN, last=P.REPORT_END,
                  target: str | None = None) -> DataFrame:
     """Run the scheduled daily load once for every day from ``first`` to ``last``,
@@ -87,8 +102,7 @@ def load_run_log(spark: SparkSession, tables_dir: str, first=P.FIRST_RUN, last=P
     table = LoadedTable(spark, target or scratch_dir(spark, "load_run_log"), S.HISTORY_ENRICHED)
     if table.read() is None:
         table.create(enrich(t.history, t.allowlist))
-    by_day = stored(R.distinct_reports(t.reports).withColumn("day", utc_date(F.col("rt"))).hint("rebalance", "day"),
-                    "reports-by-day", None, "day")
+    by_day = reports_by_day(t.reports)
     done = {row.run for row in table.runs().select("run").collect()}
     for k in range((as_date(last) - as_date(first)).days + 1):
         run_day = as_date(first) + dt.timedelta(days=k)

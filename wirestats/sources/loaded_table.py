@@ -10,6 +10,7 @@ an existing path.
 Before writing, rows are rebalanced on the partition columns so that each
 day is written by a few tasks of the advisory size instead of by every task
 of the preceding shuffle, which keeps the file count proportional to data.
+Appended rows are spread by group too, so that a large day has several writers.
 
 The table keeps a lasting log of its load runs in the folder ``_runs`` below
 it, which readers of the table skip: one record per run, never rewritten.
@@ -44,19 +45,20 @@ class LoadedTable:
             return self.spark.createDataFrame([], self.schema)
         return df
 
-    def _prepared(self, rows: DataFrame) -> DataFrame:
+    def _prepared(self, rows: DataFrame, *spread: str) -> DataFrame:
         # Within each day, rows are ordered by driver and group so Parquet
         # min/max statistics let later filters on them skip row groups; the
         # writer sorts by the partition columns anyway.
         return (rows.select(*self.schema.fieldNames())
-                .hint("rebalance", *S.PARTITION_COLUMNS)
+                .hint("rebalance", *S.PARTITION_COLUMNS, *spread)
                 .sortWithinPartitions(*S.PARTITION_COLUMNS, "d", "gid"))
 
-    def _writer(self, rows: DataFrame):
-        return self._prepared(rows).write.partitionBy(*S.PARTITION_COLUMNS)
+    def _writer(self, rows: DataFrame, *spread: str):
+        return self._prepared(rows, *spread).write.partitionBy(*S.PARTITION_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # Mostly rows of a single day, which one task alone would have to write.
+        self._writer(rows, "gid").mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day present in ``rows``; other days are untouched."""
