@@ -1,7 +1,9 @@
 import os
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
@@ -66,3 +68,16 @@ def test_digests_equal_the_library(spark, path):
         assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(ids))
         assert row.decoded_sha256 == sha256(library.decode(ids).encode()).hexdigest()
         assert row.spans_sha256 == digest(spans[row.doc_id])
+
+
+def test_words_are_remembered_from_one_task_to_the_next(path):
+    model = pieces.load_model(path)
+    context = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
+    # Stands in for a table and gives back the function that each task runs.
+    table = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=context), mapInArrow=lambda run, schema: run)
+    table.select = lambda *columns: table
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words"]})
+    for job in (pieces.encode, pieces.round_trip_digests):
+        model.words.clear()
+        assert sum(found.num_rows for found in job(table, model)(iter([batch]))) == 1
+        assert set(model.words) == {"some", "words"}

@@ -11,6 +11,7 @@ and looked up afterwards.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -23,7 +24,7 @@ from sentencepiece import sentencepiece_model_pb2
 from wirestats.llm.texts import in_slices
 
 MARK = "▁"
-#: Distinct words whose pieces each Python worker remembers.
+#: Distinct words whose pieces each Python worker remembers, from one task to the next.
 REMEMBERED_WORDS = 300_000
 
 
@@ -50,7 +51,6 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.ListArray.from_arrays(starts, pa.array(np.concatenate(part), pa.int32())) for part in zip(*found))],
                 names=["doc_id", "ids", "begins", "ends"])
-        shared.value.words.clear()  # the worker goes on to other work
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, ids array<int>, begins array<int>, ends array<int>")
@@ -90,7 +90,6 @@ def round_trip_digests(documents: DataFrame, model: PieceModel) -> DataFrame:
                 [batch.column(0), pa.array(counts, pa.int64()),
                  *(pa.array(digests, pa.string()) for digests in (ids_digests, text_digests, span_digests))],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
-        shared.value.words.clear()  # the worker goes on to other work
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string")
@@ -187,12 +186,14 @@ class PieceModel:
         """Ids of words that each follow one mark."""
         found = list(map(self.words.get, words))
         if None in found:
-            new = list({word for word, ids in zip(words, found) if ids is None})
-            merged = {word: np.array(ids, "<u4").tobytes()
+            places = [place for place, ids in enumerate(found) if ids is None]
+            new = list({words[place] for place in places})
+            merged = {word: struct.pack(f"<{len(ids)}I", *ids)
                       for word, ids in zip(new, self.merger.encode([MARK + word for word in new], num_threads=1))}
             if len(self.words) < REMEMBERED_WORDS:
                 self.words.update(merged)
-            found = [merged[word] if ids is None else ids for word, ids in zip(words, found)]
+            for place in places:
+                found[place] = merged[words[place]]
         return b"".join(found)
 
 
